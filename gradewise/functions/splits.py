@@ -34,7 +34,7 @@ def uniform_hash(seed: int, *cols: str | Column) -> Column:
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
     h = F.xxhash64(F.lit(seed), *parts)
     # Keep the low 53 bits so the quotient is exact in double precision.
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
 def random_side(seed: int = 42, train_fraction: float = 0.7, *cols: str | Column) -> Column:

@@ -145,10 +145,16 @@ def fit_classifier(
     if not features:
         raise ValueError("no feature columns to fit on")
     check_castable(train, features)
-    labelled = train.filter(col(label).isNotNull())
-    check_label(labelled, label, max_grade)
-    pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
-    return pipeline.fit(spread(labelled))
+    # The fit reads its input many times; keep only the columns it needs,
+    # spread over the cluster, for the duration of the fit.
+    labelled = spread(train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label)))
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_label(labelled, label, max_grade)
+        pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
+        return pipeline.fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -249,10 +255,14 @@ def select_model(
     """
     features = list(features) if features is not None else feature_columns(train, label)
     check_castable(train, features)
-    labelled = train.filter(col(label).isNotNull())
-    check_label(labelled, label, max_grade)
-    prep = Pipeline(stages=preprocessing_stages(features)).fit(spread(labelled))
-    prepared = prep.transform(spread(labelled)).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = spread(train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label)))
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_label(labelled, label, max_grade)
+        prep = Pipeline(stages=preprocessing_stages(features)).fit(labelled)
+        prepared = prep.transform(labelled).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        labelled.unpersist()
     try:
 
         def fit_one(cand: Mapping[str, object]) -> tuple[int, PipelineModel]:
