@@ -72,12 +72,23 @@ def _params(overrides: Mapping[str, object]) -> dict[str, object]:
     return out
 
 
+def _internal(prefix: str, name: str) -> str:
+    """An internal column name that carries ``name`` in hex, so dots and spaces cannot confuse stages."""
+    return prefix + name.encode("utf-8").hex()
+
+
+def _external(prefix: str, internal: str) -> str:
+    return bytes.fromhex(internal[len(prefix):]).decode("utf-8")
+
+
 def preprocessing_stages(features: Sequence[str]) -> list:
     """Cast-by-name, impute and assemble stages for ``features`` (in this order)."""
-    casts = ", ".join(f"try_cast({quote(c)} AS DOUBLE) AS {quote(RAW_PREFIX + c)}" for c in features)
+    raw = [_internal(RAW_PREFIX, c) for c in features]
+    filled = [_internal(FILL_PREFIX, c) for c in features]
+    casts = ", ".join(f"try_cast({quote(c)} AS DOUBLE) AS {r}" for c, r in zip(features, raw))
     cast = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
-    fill = imputer([RAW_PREFIX + c for c in features], [FILL_PREFIX + c for c in features])
-    assemble = VectorAssembler(inputCols=[FILL_PREFIX + c for c in features], outputCol=VECTOR, handleInvalid="error")
+    fill = imputer(raw, filled)
+    assemble = VectorAssembler(inputCols=filled, outputCol=VECTOR, handleInvalid="error")
     return [cast, fill, assemble]
 
 
@@ -170,7 +181,7 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 def model_features(model: PipelineModel) -> list[str]:
     """Feature names in training order."""
     fill = next(s for s in model.stages if isinstance(s, ImputerModel))
-    return [c[len(RAW_PREFIX):] for c in fill.getInputCols()]
+    return [_external(RAW_PREFIX, c) for c in fill.getInputCols()]
 
 
 def fill_values(model: PipelineModel) -> list[float]:

@@ -18,11 +18,14 @@ the results to a Parquet table.  Progress lives in a checkpoint folder:
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradewise.operators.model import load_model, predict
 
+_ARRIVAL = "__gw_arrival"
+
 
 def stream_scores(
     spark: SparkSession,
@@ -48,7 +51,9 @@ def stream_scores(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     requests = reader.parquet(source_dir)
-    unique = requests.withWatermark(arrival, watermark).dropDuplicates([key, arrival])
+    # Watermarks need a zoned timestamp; a local timestamp column is read in the session zone.
+    arrived = requests.withColumn(_ARRIVAL, F.col(arrival).cast("timestamp"))
+    unique = arrived.withWatermark(_ARRIVAL, watermark).dropDuplicates([key, _ARRIVAL])
     scored = predict(model, unique).select(key, "prediction", "probability")
     writer = (
         scored.writeStream.format("parquet")
