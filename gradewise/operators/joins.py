@@ -25,7 +25,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` (at most one row per key) without a hot-key task.
 
-    The lookup side is counted first.  When it is small enough it is
+    The lookup side is materialized once with a reliable checkpoint (in the
+    session's shared checkpoint folder), which both bounds its size exactly
+    and keeps the join from recomputing it.  When it is small enough it is
     broadcast, so the big side is never shuffled.  Otherwise both sides are
     salted: each big row picks one of ``salt_buckets`` buckets from a hash of
     ``salt_by`` columns, and each lookup row is copied once per bucket, so a
@@ -34,6 +36,7 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     on = list(on)
+    lookup = lookup.checkpoint(eager=True)
     if lookup.count() <= broadcast_rows:
         return big.join(F.broadcast(lookup), on=on, how=how)
     salt_cols = [F.col(c) for c in (salt_by or big.columns)]
