@@ -1,10 +1,10 @@
 """Command line: train, validate and score grade classifiers.
 
-    spark-submit -m gradewise train    --data s3a://bucket/train.csv --model s3a://bucket/models/m1
-    spark-submit -m gradewise validate --model s3a://bucket/models/m1 --data s3a://bucket/validation.csv
-    spark-submit -m gradewise score    --model s3a://bucket/models/m1 --data new.csv --output scored/
+    python -m gradewise train    --data s3a://bucket/train.csv --model s3a://bucket/models/m1
+    python -m gradewise validate --model s3a://bucket/models/m1 --data s3a://bucket/validation.csv
+    python -m gradewise score    --model s3a://bucket/models/m1 --data new.csv --output scored/
 
-(or ``python -m gradewise ...``).  Delimited inputs are read with a header
+(on a cluster, ``spark-submit --py-files gradewise.zip gradewise/__main__.py ...``).  Delimited inputs are read with a header
 row and ``;`` as separator unless told otherwise; ``--format parquet`` reads
 Parquet.  Object-store credentials can be given with ``--access-key``,
 ``--secret-key`` and ``--endpoint``; they apply to that read only.

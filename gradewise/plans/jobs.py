@@ -56,8 +56,9 @@ def _split_sides(
 def compat_fill(df: DataFrame, features: Sequence[str], label: str = DEFAULT_LABEL) -> DataFrame:
     """Fill every feature and the label with whole-table means, each in its own type.
 
-    This is the order of the original training script: the label is filled
-    too, so an integer label receives its mean truncated toward zero.
+    This is the legacy order: the label is filled too, so an integer label
+    receives its mean truncated toward zero, and holdout values shape the
+    fill.
     """
     means = fill_means(df, [*features, label])
     return apply_fill(df, means)

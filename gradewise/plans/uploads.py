@@ -166,7 +166,7 @@ def upload_file_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_holdout_metrics(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """The original training script on uploads: random 70/30 split of accepted training lines.
+    """Holdout metrics on uploads with a random 70/30 split of accepted training lines.
 
     Each line's side is a seeded hash of (file_id, line_no), so every line
     independently lands in holdout with probability 0.3, and a recomputed

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.splits import HOLDOUT, TRAIN, keyed_side, random_side
 from gradewise.operators import model as M
-from gradewise.operators.metrics import majority_scores
+from gradewise.operators.metrics import evaluate, majority_scores
 from gradewise.operators.prepare import apply_fill, assemble_features, col, features_array, fill_means
 from gradewise.operators.profiling import column_means, label_check, null_counts, preview, profile_columns
 from gradewise.plans import jobs
@@ -70,7 +70,7 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_metrics_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The original script's order: fill everything (label too) with whole-table means, then split and fit."""
+    """Legacy order: fill everything (label too) with whole-table means, then split and fit."""
     result = jobs.train_holdout(
         samples(spark, folder),
         LABEL,
@@ -131,6 +131,18 @@ def scored_requests(
     return spark.read.parquet(output_path)
 
 
+def producer_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout accuracy and weighted F1 of the train-side model per producing winery.
+
+    One producer can hold a large share of all samples; the per-class counts
+    behind each producer's metrics are aggregated map-side, so that producer
+    does not become one hot task.
+    """
+    model = _train_side_model(spark, folder)
+    holdout = samples(spark, folder).filter((keyed_side(KEY, SEED) == HOLDOUT) & col(LABEL).isNotNull())
+    return evaluate(M.predict(model, holdout), LABEL, "prediction", by=["producer_id"])
+
+
 def coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and intercepts per class index of the train-side model."""
     return M.coefficients(spark, _train_side_model(spark, folder))
@@ -200,7 +212,7 @@ def filled_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filled_samples_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The original script's fill: measurements and the label, each keeping its type."""
+    """Legacy fill: measurements and the label get whole-table means, each keeping its type."""
     df = samples(spark, folder)
     return jobs.compat_fill(df, FEATURES, LABEL).select(KEY, *FEATURES, LABEL)
 
@@ -226,7 +238,7 @@ def sample_sides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_sides(spark: SparkSession, folder: str) -> DataFrame:
-    """The original script's unkeyed split: each row independently train with probability 0.7."""
+    """Unkeyed split: each row independently train with probability 0.7, seeded."""
     return samples(spark, folder).select(KEY, random_side(SEED, 0.7).alias("side"))
 
 

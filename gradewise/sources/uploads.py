@@ -34,7 +34,7 @@ from gradewise.operators.joins import lookup_join
 
 LABEL = "quality"
 LABELLED_ROLES = ("training", "validation")
-# The header names a wine upload must carry besides the label, in the order of the original dataset.
+# The header names a wine upload must carry besides the label, in their usual order.
 EXPECTED_FEATURES = (
     "fixed acidity",
     "volatile acidity",
