@@ -286,13 +286,21 @@ def select_model(
     finally:
         prepared.unpersist()
 
-    labelled_val = validation.filter(col(label).isNotNull())
-    scored = None
-    for cid, m in fitted.items():
-        part = predict(m, labelled_val).select(F.lit(cid).alias(id_field), col(label), "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    table = evaluate(scored, label, "prediction", by=[id_field])
-    rows = table.collect()  # one row per candidate
+    # Validation rows go through the shared preprocessing once; every
+    # candidate's classifier then scores the same persisted vectors.
+    labelled_val = validation.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
+    vectors = prep.transform(labelled_val).select(VECTOR, col(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scored = None
+        for cid, m in fitted.items():
+            part = classifier_of(m).transform(vectors).select(
+                F.lit(cid).alias(id_field), col(label), F.col(PRED_OUT).cast("int").alias("prediction")
+            )
+            scored = part if scored is None else scored.unionByName(part)
+        table = evaluate(scored, label, "prediction", by=[id_field])
+        rows = table.collect()  # one row per candidate
+    finally:
+        vectors.unpersist()
     best = min(rows, key=lambda r: (-(r[metric] if r[metric] is not None else float("-inf")), r[id_field]))
     chosen = int(best[id_field])
     log.info("chose candidate %s with %s=%s", chosen, metric, best[metric])
