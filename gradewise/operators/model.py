@@ -103,8 +103,8 @@ def classifier(label: str = DEFAULT_LABEL, **params) -> LogisticRegression:
     )
 
 
-def check_label(df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10) -> int:
-    """Validate the label of the rows to fit and return the class count.
+def check_label(df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10) -> tuple[int, int]:
+    """Validate the label of the rows to fit; return the class count and the row count.
 
     Every row must carry a whole, non-negative label no larger than
     ``max_grade``; a stray huge label would otherwise make the fit allocate
@@ -128,16 +128,25 @@ def check_label(df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10)
         raise ValueError(f"{label!r} must hold whole numbers; {row['fractional']} rows do not")
     if row["lo"] < 0 or row["hi"] > max_grade:
         raise ValueError(f"{label!r} must lie in [0, {max_grade}]; found [{row['lo']}, {row['hi']}]")
-    return int(row["hi"]) + 1
+    return int(row["hi"]) + 1, int(row["rows"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input that has fewer partitions than the cluster has task slots.
+# Fewer rows than this per partition make each optimizer pass pay more in
+# task scheduling than it gains in parallel work.
+MIN_ROWS_PER_PARTITION = 32_768
+
+
+def spread(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Repartition an input that has fewer partitions than its size and the cluster warrant.
 
     Model fitting runs one task per partition per iteration, so a table
-    read from a single large file would otherwise train on one core.
+    read from a single large file would otherwise train on one core.  The
+    target is one partition per ``MIN_ROWS_PER_PARTITION`` rows (when the
+    row count is known), capped at the cluster's task slots.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
+    if rows is not None:
+        target = max(1, min(target, rows // MIN_ROWS_PER_PARTITION))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
@@ -158,10 +167,10 @@ def fit_classifier(
     check_castable(train, features)
     # The fit reads its input many times; keep only the columns it needs,
     # spread over the cluster, for the duration of the fit.
-    labelled = spread(train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label)))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
+    _, rows = check_label(labelled, label, max_grade)
+    labelled = spread(labelled, rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_label(labelled, label, max_grade)
         pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
         return pipeline.fit(labelled)
     finally:
@@ -266,10 +275,10 @@ def select_model(
     """
     features = list(features) if features is not None else feature_columns(train, label)
     check_castable(train, features)
-    labelled = spread(train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label)))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
+    _, rows = check_label(labelled, label, max_grade)
+    labelled = spread(labelled, rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_label(labelled, label, max_grade)
         prep = Pipeline(stages=preprocessing_stages(features)).fit(labelled)
         prepared = prep.transform(labelled).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
     finally:
