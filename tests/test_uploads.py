@@ -131,3 +131,11 @@ def test_cleaning_a_clean_name_changes_nothing_on_generated_uploads(spark, table
 
     names = [r.clean_name for r in PU.upload_header_names(spark, tables_small).collect()]
     assert names and all(clean_name(n) == n for n in names)
+
+
+def test_salted_header_join_matches_broadcast_on_generated_uploads(spark, tables_small):
+    lines = read_table(spark, tables_small, "upload_lines")
+    broadcast = U.cells(lines)
+    salted = U.cells(lines, broadcast_rows=0, salt_buckets=16)
+    assert broadcast.count() == salted.count()
+    assert broadcast.exceptAll(salted).count() == 0
