@@ -105,11 +105,18 @@ def fit_and_score(
     label: str = DEFAULT_LABEL,
     features: Sequence[str] | None = None,
     exclude: Iterable[str] = (),
+    compat: bool = False,
     **params,
 ) -> JobResult:
-    """Fit on every labelled row and report metrics on those same rows (no split)."""
+    """Fit on every labelled row and report metrics on those same rows (no split).
+
+    With ``compat=True`` every feature and the label are first filled with
+    whole-table means, so unlabelled rows take part with a truncated mean grade.
+    """
     require_label(df, label)
     features = list(features) if features is not None else feature_columns(df, label, exclude)
+    if compat:
+        df = compat_fill(cast_features(df, features), features, label)
     labelled = df.filter(col(label).isNotNull())
     model = fit_classifier(labelled, label, features, **params)
     return JobResult(model, evaluate(predict(model, labelled), label, "prediction"))
