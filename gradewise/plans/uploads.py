@@ -21,6 +21,7 @@ from gradewise.operators.metrics import evaluate
 from gradewise.plans import jobs
 from gradewise.session import new_path
 from gradewise.sources import uploads as U
+from gradewise.sources.store import read_line_table
 from gradewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -165,22 +166,38 @@ def upload_file_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return upload_file_metrics_for(path, _files(spark, folder), _lines(spark, folder))
 
 
-def upload_holdout_metrics(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Holdout metrics on uploads with a random 70/30 split of accepted training lines.
+def holdout_from_uploads(
+    files: DataFrame, lines: DataFrame, model_path: str | None = None, overwrite: bool = False, seed: int = SEED
+) -> DataFrame:
+    """Random 70/30 split of accepted training lines, fit, save, and holdout metrics.
 
     Each line's side is a seeded hash of (file_id, line_no), so every line
     independently lands in holdout with probability 0.3, and a recomputed
     partition assigns the same sides.
     """
-    files, lines = _files(spark, folder), _lines(spark, folder)
     _log_rejected(U.rejected_files(files, lines))
     train_lines = labelled_lines(files, lines, ("training",))
     result = jobs.train_holdout(
-        train_lines,
-        LABEL,
-        FEATURES,
-        random_by=["file_id", "line_no"],
-        seed=SEED,
-        model_path=model_path or new_path(spark, "upload-holdout-model"),
+        train_lines, LABEL, FEATURES, random_by=["file_id", "line_no"], seed=seed, model_path=model_path, overwrite=overwrite
     )
+    jobs.report(result.metrics, "accuracy")
     return result.metrics
+
+
+def holdout_from_store(
+    spark: SparkSession,
+    catalogue: DataFrame,
+    storage_options: dict | None = None,
+    model_path: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """The same job reading the catalogued files (file_id, uri, role) from their store."""
+    lines = read_line_table(spark, catalogue, storage_options)
+    return holdout_from_uploads(catalogue, lines, model_path, overwrite)
+
+
+def upload_holdout_metrics(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Holdout metrics on uploads with a random 70/30 split of accepted training lines."""
+    return holdout_from_uploads(
+        _files(spark, folder), _lines(spark, folder), model_path or new_path(spark, "upload-holdout-model")
+    )
