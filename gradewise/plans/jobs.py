@@ -155,6 +155,17 @@ def report(metrics: DataFrame, headline: str = "f1") -> dict:
     return values
 
 
+def reported(metrics: DataFrame, headline: str = "f1") -> DataFrame:
+    """Compute and log a one-row metrics DataFrame once; return that row as a DataFrame.
+
+    The returned frame holds the computed values, so showing or collecting
+    it does not score the data a second time.
+    """
+    row = metrics.first()
+    log.info("%s=%s %s", headline, row[headline] if row is not None else None, row)
+    return metrics.sparkSession.createDataFrame([row] if row is not None else [], metrics.schema)
+
+
 @dataclass
 class ScoreResult:
     scored: DataFrame

@@ -145,7 +145,7 @@ def upload_file_metrics_for(model_path: str, files: DataFrame, lines: DataFrame)
 def upload_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Train on accepted training uploads and report metrics on accepted validation uploads."""
     result = train_from_uploads(_files(spark, folder), _lines(spark, folder), new_path(spark, "upload-model"))
-    return result.metrics
+    return jobs.reported(result.metrics, "f1")
 
 
 def _upload_model(spark: SparkSession, folder: str) -> str:
@@ -180,8 +180,7 @@ def holdout_from_uploads(
     result = jobs.train_holdout(
         train_lines, LABEL, FEATURES, random_by=["file_id", "line_no"], seed=seed, model_path=model_path, overwrite=overwrite
     )
-    jobs.report(result.metrics, "accuracy")
-    return result.metrics
+    return jobs.reported(result.metrics, "accuracy")
 
 
 def holdout_from_store(

@@ -97,7 +97,7 @@ def validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
         FEATURES,
         model_path=new_path(spark, "validated-model"),
     )
-    return result.metrics
+    return jobs.reported(result.metrics, "f1")
 
 
 def model_selection(spark: SparkSession, folder: str) -> DataFrame:
