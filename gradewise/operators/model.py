@@ -165,16 +165,19 @@ def fit_classifier(
     if not features:
         raise ValueError("no feature columns to fit on")
     check_castable(train, features)
-    # The fit reads its input many times; keep only the columns it needs,
-    # spread over the cluster, for the duration of the fit.
+    # Only the feature and label columns reach the fit.
     labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
     _, rows = check_label(labelled, label, max_grade)
-    labelled = spread(labelled, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    # The trimmed input is kept on local disk for the fit, so its lineage
+    # (a shuffle, or an upload parse) runs once for the mean pass and the
+    # classifier's first pass; the classifier keeps its own blocks in memory,
+    # so a large input is not held in memory twice.
+    spread_out = spread(labelled, rows).persist(StorageLevel.DISK_ONLY)
     try:
         pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
-        return pipeline.fit(labelled)
+        return pipeline.fit(spread_out)
     finally:
-        labelled.unpersist()
+        spread_out.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
