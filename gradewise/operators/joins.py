@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables with at most this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Lookup tables with at most this many rows are broadcast to every executor.  A
+# file header (about a dozen short names) is a few hundred bytes, so the bound
+# keeps a broadcast near 25 MB.
+DEFAULT_BROADCAST_ROWS = 50_000
 # Number of salt buckets a hot key is spread over when the lookup side is too big to broadcast.
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "__gw_salt"
