@@ -165,19 +165,27 @@ def fit_classifier(
     if not features:
         raise ValueError("no feature columns to fit on")
     check_castable(train, features)
-    # Only the feature and label columns reach the fit.
+    # Only the feature and label columns reach the fit.  They are kept on
+    # local disk while fitting, so the input's lineage (an upload parse, say)
+    # runs once for the label check, the mean pass and the classifier's first
+    # pass; the classifier keeps its own blocks in memory, so a large input is
+    # not held in memory twice.
     labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
-    _, rows = check_label(labelled, label, max_grade)
-    # The trimmed input is kept on local disk for the fit, so its lineage
-    # (a shuffle, or an upload parse) runs once for the mean pass and the
-    # classifier's first pass; the classifier keeps its own blocks in memory,
-    # so a large input is not held in memory twice.
-    spread_out = spread(labelled, rows).persist(StorageLevel.DISK_ONLY)
+    labelled = labelled.persist(StorageLevel.DISK_ONLY)
     try:
-        pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
-        return pipeline.fit(spread_out)
+        _, rows = check_label(labelled, label, max_grade)
+        spread_out = spread(labelled, rows)
+        repartitioned = spread_out is not labelled
+        if repartitioned:
+            spread_out = spread_out.persist(StorageLevel.DISK_ONLY)
+        try:
+            pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
+            return pipeline.fit(spread_out)
+        finally:
+            if repartitioned:
+                spread_out.unpersist()
     finally:
-        spread_out.unpersist()
+        labelled.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
