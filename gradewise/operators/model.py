@@ -287,11 +287,13 @@ def select_model(
     features = list(features) if features is not None else feature_columns(train, label)
     check_castable(train, features)
     labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
-    _, rows = check_label(labelled, label, max_grade)
-    labelled = spread(labelled, rows).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled.persist(StorageLevel.DISK_ONLY)
     try:
-        prep = Pipeline(stages=preprocessing_stages(features)).fit(labelled)
-        prepared = prep.transform(labelled).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
+        _, rows = check_label(labelled, label, max_grade)
+        source = spread(labelled, rows)
+        prep = Pipeline(stages=preprocessing_stages(features)).fit(source)
+        prepared = prep.transform(source).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.count()  # materialize the shared vectors before their input is released
     finally:
         labelled.unpersist()
     try:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradewise.functions.splits import HOLDOUT, TRAIN, keyed_side, uniform_hash
 from gradewise.operators.metrics import evaluate
