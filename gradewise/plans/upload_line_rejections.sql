@@ -8,7 +8,7 @@ status AS (
   SELECT f.file_id, f.role, coalesce(hdr.names, CAST([] AS VARCHAR[])) AS names
   FROM upload_files f LEFT JOIN hdr ON f.file_id = hdr.file_id
 ),
-judged AS (
+assessed AS (
   SELECT file_id, role, names,
          CASE WHEN list_contains(names, '') OR len(list_distinct(list_transform(names, lambda n: lower(n)))) < len(names) THEN 'bad_header'
               WHEN role IN ('training', 'validation') AND NOT list_contains(names, 'quality') THEN 'missing_label'
@@ -19,7 +19,7 @@ judged AS (
 ),
 lines AS (
   SELECT l.file_id, l.line_no, l.line, string_split(l.line, ';') AS fields, j.names
-  FROM upload_lines l JOIN judged j ON l.file_id = j.file_id
+  FROM upload_lines l JOIN assessed j ON l.file_id = j.file_id
   WHERE l.line_no > 1 AND j.reason IS NULL
 ),
 r AS (

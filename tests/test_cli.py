@@ -11,6 +11,7 @@ from gradewise.__main__ import main
 
 
 def _csv(path, n, seed, with_label=True, reverse=False):
+    # Made-up measurements for the test, with quoted headers and some NA fields.
     rng = np.random.default_rng(seed)
     names = ['"fixed acidity"', " 'alcohol' ", '"""pH"""']
     cols = list(range(3))

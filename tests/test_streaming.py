@@ -25,6 +25,7 @@ def test_stream_scores_each_request_once_across_restarts(spark, scratch):
     model_path = os.path.join(scratch, "model")
     M.save_model(M.fit_classifier(train, "quality", ["x"]), model_path)
 
+    # Made-up scoring requests for the test.
     t0 = dt.datetime(2025, 1, 1)
     first = [(i, t0, t0 + dt.timedelta(minutes=i), float(i % 10)) for i in range(10)]
     # Request 3 is delivered again, unchanged, in the next file; request 99 was
