@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 # A field counts as a number when, trimmed of spaces, it is an optionally
 # signed run of digits with an optional '.' fraction and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns end with \z (end of text), so a trailing line break never matches.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A label field counts as a whole number when it is an optionally signed run of digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters deleted from header names after trimming: double quote, single quote, semicolon.
 HEADER_DELETE_PATTERN = "[\"';]"
 # Outer characters trimmed from header names before deletion: space and tab.
-HEADER_TRIM_PATTERN = r"^[ \t]+|[ \t]+$"
+HEADER_TRIM_PATTERN = r"^[ \t]+|[ \t]+\z"
 
 
 def clean_name(raw: str) -> str:
