@@ -143,6 +143,34 @@ def producer_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(M.predict(model, holdout), LABEL, "prediction", by=["producer_id"])
 
 
+def feature_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measurement, how far the scoring requests' mean sits from the training samples' mean.
+
+    ``shift`` is the difference of means in training standard deviations,
+    over present (neither null nor NaN) values; a large shift means the
+    model is scoring a population unlike the one it learned from.  Each
+    table is one aggregate pass; features are matched by name.
+    """
+
+    def stats(df: DataFrame, prefix: str) -> DataFrame:
+        aggs = []
+        for i, c in enumerate(FEATURES):
+            v = F.when(~F.isnan(col(c)), col(c))
+            aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
+        wide = df.agg(*aggs)
+        rows = [
+            F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias(f"{prefix}_mean"), F.col(f"s{i}").alias(f"{prefix}_std"))
+            for i, c in enumerate(FEATURES)
+        ]
+        return wide.select(F.inline(F.array(*rows)))
+
+    train = stats(samples(spark, folder).filter(col(LABEL).isNotNull()), "train")
+    scoring = stats(read_table(spark, folder, "scoring_requests").dropDuplicates(["request_id"]), "scoring")
+    joined = train.join(scoring.drop("scoring_std"), "column_name")
+    shift = F.try_divide(F.col("scoring_mean") - F.col("train_mean"), F.col("train_std"))
+    return joined.select("column_name", "train_mean", "train_std", "scoring_mean", shift.alias("shift"))
+
+
 def coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and intercepts per class index of the train-side model."""
     return M.coefficients(spark, _train_side_model(spark, folder))
