@@ -171,6 +171,32 @@ def feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("column_name", "train_mean", "train_std", "scoring_mean", shift.alias("shift"))
 
 
+# Samples that reach the platform this many days or more after measurement count as late.
+LATE_DAYS = 20
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of measurement: samples, how many arrived ``LATE_DAYS`` or more late, and the worst delay.
+
+    A training run that selects samples by arrival time misses the late
+    ones; this shows how many, month by month.  One partial aggregate.
+    """
+    delay_days = F.timestamp_diff("MICROSECOND", F.col("measured_at"), F.col("received_at")) / F.lit(86_400_000_000.0)
+    monthly = (
+        samples(spark, folder)
+        .select(F.date_format("measured_at", "yyyy-MM").alias("month"), delay_days.alias("delay"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("delay") >= LATE_DAYS).cast("bigint").alias("late_rows"),
+            F.max("delay").alias("max_delay_days"),
+        )
+    )
+    return monthly.select(
+        "month", "rows", "late_rows", (F.col("late_rows") / F.col("rows")).alias("late_share"), "max_delay_days"
+    )
+
+
 def coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients and intercepts per class index of the train-side model."""
     return M.coefficients(spark, _train_side_model(spark, folder))
