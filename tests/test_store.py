@@ -44,3 +44,29 @@ def test_unqualified_uris_are_refused(spark, scratch):
     catalogue = spark.createDataFrame([(1, os.path.join(scratch, "a.csv"))], "file_id bigint, uri string")
     with pytest.raises(ValueError, match="filesystem"):
         read_line_table(spark, catalogue)
+
+
+def test_plus_signs_double_slashes_and_a_changed_split_size(spark, scratch):
+    texts = {1: ("b+c.csv", 3), 2: ("b c.csv", 4), 3: ("large.csv", 20_000)}
+    for name, n in texts.values():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.writelines(f"{name} {i}\n" for i in range(1, n + 1))
+    rows = [(i, f"file://{scratch}//{name}") for i, (name, _) in texts.items()]
+    settings = {"spark.sql.files.openCostInBytes": "1024", "spark.sql.files.minPartitionNum": "4"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        lines = read_line_table(spark, spark.createDataFrame(rows, "file_id bigint, uri string"))
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        got = {(r.file_id, r.line_no): r.line for r in lines.collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert got == {(i, k): f"{name} {k}" for i, (name, n) in texts.items() for k in range(1, n + 1)}
+
+
+def test_files_without_an_entry_are_named(spark, scratch):
+    with open(os.path.join(scratch, "inner.csv"), "w", encoding="utf-8") as fh:
+        fh.write("x\n")
+    with pytest.raises(ValueError, match="inner.csv"):
+        read_line_table(spark, spark.createDataFrame([(1, f"file://{scratch}")], "file_id bigint, uri string"))
