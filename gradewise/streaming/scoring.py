@@ -1,30 +1,24 @@
 """Score scoring requests as a stream, each request exactly once across restarts.
 
-The stream reads request files from a folder in the order they arrive,
-drops redeliveries, grades every request with a saved model and appends
-the results to a Parquet table.  Progress lives in a checkpoint folder:
-
-* the file sink commits each micro-batch atomically in its own log, so a
-  batch that is replayed after a failure is never written twice;
-* redeliveries are exact copies of an earlier request (same request_id and
-  ``arrived_at``).  Deduplicating on both columns under a watermark on
-  ``arrived_at`` keeps the state bounded: once the watermark passes a
-  request's arrival time its state is dropped, and any later copy is
-  older than the watermark and is discarded as late;
-* the watermark is on arrival time, not ``sent_at``, so a request that was
-  sent long ago but arrives now is still scored.
+The stream reads request files from a folder in the order they arrive, grades
+every request with a saved model and appends the results to a Parquet table,
+partitioned by the day of arrival.  Each micro-batch first drops requests that
+the table already holds, so redeliveries (same key and arrival time) and batches
+that are replayed after a failure add nothing.  Only the days that occur in the
+batch are read for this.  No request is too late: there is no watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradewise.operators.model import load_model, predict
+from gradewise.session import path_exists
 
-_ARRIVAL = "__gw_arrival"
+DAY = "arrival_day"
 
 
 def stream_scores(
@@ -36,7 +30,6 @@ def stream_scores(
     checkpoint_path: str,
     key: str = "request_id",
     arrival: str = "arrived_at",
-    watermark: str = "2 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -51,16 +44,19 @@ def stream_scores(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     requests = reader.parquet(source_dir)
-    # Watermarks need a zoned timestamp; a local timestamp column is read in the session zone.
-    arrived = requests.withColumn(_ARRIVAL, F.col(arrival).cast("timestamp"))
-    unique = arrived.withWatermark(_ARRIVAL, watermark).dropDuplicates([key, _ARRIVAL])
-    scored = predict(model, unique).select(key, "prediction", "probability")
-    writer = (
-        scored.writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
+
+    def append(batch: DataFrame, _: int) -> None:
+        new = batch.dropDuplicates([key, arrival]).withColumn(DAY, F.to_date(arrival))
+        if path_exists(batch.sparkSession, sink_path):
+            days = [r[0] for r in new.select(DAY).distinct().collect()]
+            held = batch.sparkSession.read.schema(new.select(key, arrival, DAY).schema).parquet(sink_path)
+            held = held.where(F.col(DAY).isin(days) | F.col(DAY).isNull()).select(F.col(key).alias("#key"), F.col(arrival).alias("#at"))
+            same = F.col(key).eqNullSafe(F.col("#key")) & F.col(arrival).eqNullSafe(F.col("#at"))
+            new = new.join(held, same, "left_anti")
+        scored = predict(model, new).select(key, "prediction", "probability", arrival, DAY)
+        scored.write.mode("append").partitionBy(DAY).parquet(sink_path)
+
+    writer = requests.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -31,6 +31,8 @@ def test_stream_scores_each_request_once_across_restarts(spark, scratch):
     # Request 3 is delivered again, unchanged, in the next file; request 99 was
     # sent weeks before it arrives.
     second = [first[3], (99, t0 - dt.timedelta(days=30), t0 + dt.timedelta(minutes=20), 7.0)]
+    # Request 98 arrived five days before the newest one seen so far.
+    second += [(98, t0, t0 - dt.timedelta(days=5), 2.0)]
     second += [(i, t0, t0 + dt.timedelta(minutes=i), float(i % 10)) for i in range(10, 15)]
 
     source = os.path.join(scratch, "source")
@@ -54,7 +56,7 @@ def test_stream_scores_each_request_once_across_restarts(spark, scratch):
 
     out = spark.read.parquet(sink)
     ids = [r.request_id for r in out.collect()]
-    assert sorted(ids) == sorted(set(range(15)) | {99})
+    assert sorted(ids) == sorted(set(range(15)) | {98, 99})
 
     batch = M.predict(M.load_model(model_path), spark.createDataFrame(first + second, SCHEMA).dropDuplicates(["request_id"]))
     expected = {r.request_id: (r.prediction, r.probability) for r in batch.collect()}
