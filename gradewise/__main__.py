@@ -7,7 +7,8 @@
 (on a cluster, ``spark-submit --py-files gradewise.zip gradewise/__main__.py ...``).  Delimited inputs are read with a header
 row and ``;`` as separator unless told otherwise; ``--format parquet`` reads
 Parquet.  Object-store credentials can be given with ``--access-key``,
-``--secret-key`` and ``--endpoint``; they apply to that read only.
+``--secret-key`` and ``--endpoint``; they hold for data and model.  Training
+without ``--key`` keeps the random split in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,14 +24,23 @@ from gradewise.operators.metrics import evaluate
 from gradewise.operators.model import load_model, predict
 from gradewise.operators.prepare import normalize_headers
 from gradewise.plans import jobs
-from gradewise.sources.delimited import read_samples
+from gradewise.sources.delimited import read_samples, storage_reader_options
 
 
 def _read(spark: SparkSession, args) -> DataFrame:
     if args.format == "parquet":
         return spark.read.parquet(args.data)
-    storage = {k: v for k, v in (("access_key", args.access_key), ("secret_key", args.secret_key), ("endpoint", args.endpoint)) if v}
-    return normalize_headers(read_samples(spark, args.data, sep=args.sep, storage_options=storage))
+    return normalize_headers(read_samples(spark, args.data, sep=args.sep))
+
+
+def _prepare(spark: SparkSession, args) -> None:
+    """Apply storage credentials to the whole run, and give a local run a checkpoint folder."""
+    given = {"access_key": args.access_key, "secret_key": args.secret_key, "endpoint": args.endpoint}
+    for name, value in storage_reader_options({k: v for k, v in given.items() if v}).items():
+        spark.sparkContext._jsc.hadoopConfiguration().set(name, value)
+    known = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not known and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gradewise-"))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--label", default="quality")
     parser.add_argument("--key", help="row key for a repeatable 70/30 split (train)")
     parser.add_argument("--exclude", nargs="*", default=[], help="columns that are not features")
-    parser.add_argument("--output", help="folder for scored rows (score)")
+    parser.add_argument("--output", help="folder for scored rows (score); without it every row is printed as JSON")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing model folder")
     parser.add_argument("--compat", action="store_true", help="fill the label too, before splitting (train)")
     parser.add_argument("--sep", default=";")
@@ -51,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"gradewise-{args.command}").getOrCreate()
+    _prepare(spark, args)
     data = _read(spark, args)
     exclude = [*args.exclude, *([args.key] if args.key else [])]
     if args.command == "train":
@@ -66,8 +78,9 @@ def main(argv: list[str] | None = None) -> int:
             scored.write.parquet(args.output)
         if args.label in data.columns:
             print(json.dumps(jobs.report(evaluate(scored, args.label, "prediction"), "f1")))
-        elif not args.output:
-            scored.show(20, truncate=False)
+        if not args.output:
+            for row in scored.toJSON().toLocalIterator():
+                print(row)
     return 0
 
 

@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables with at most this many rows are broadcast to every executor.  A
-# file header (about a dozen short names) is a few hundred bytes, so the bound
-# keeps a broadcast near 25 MB.
-DEFAULT_BROADCAST_ROWS = 50_000
+# Lookup tables of at most this many bytes, written as JSON, are broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 32 << 20
 # Number of salt buckets a hot key is spread over when the lookup side is too big to broadcast.
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "__gw_salt"
@@ -22,7 +20,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     salt_by: Sequence[str] = (),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` (at most one row per key) without a hot-key task.
@@ -39,7 +37,8 @@ def lookup_join(
         raise ValueError("lookup_join supports inner and left joins")
     on = list(on)
     lookup = lookup.checkpoint(eager=True)
-    if lookup.count() <= broadcast_rows:
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
         return big.join(F.broadcast(lookup), on=on, how=how)
     salt_cols = [F.col(c) for c in (salt_by or big.columns)]
     salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))

@@ -21,12 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.operators.prepare import col
+from gradewise.operators.prepare import col, whole_number
 
 
 def _pairs(df: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
     keep = [col(c) for c in by]
-    return df.select(*keep, col(label).cast("int").alias("__label"), col(prediction).cast("int").alias("__pred")).filter(
+    return df.select(*keep, whole_number(label).alias("__label"), col(prediction).cast("int").alias("__pred")).filter(
         F.col("__label").isNotNull() & F.col("__pred").isNotNull()
     )
 

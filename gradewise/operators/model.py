@@ -81,13 +81,18 @@ def _external(prefix: str, internal: str) -> str:
     return bytes.fromhex(internal[len(prefix):]).decode("utf-8")
 
 
-def preprocessing_stages(features: Sequence[str]) -> list:
-    """Cast-by-name, impute and assemble stages for ``features`` (in this order)."""
+def preprocessing_stages(features: Sequence[str], means: DataFrame | None = None) -> list:
+    """Cast-by-name, impute and assemble stages for ``features`` (in this order).
+
+    With ``means`` (one row of fill values under the internal names) the impute
+    stage is already fitted.
+    """
     raw = [_internal(RAW_PREFIX, c) for c in features]
     filled = [_internal(FILL_PREFIX, c) for c in features]
     casts = ", ".join(f"try_cast({quote(c)} AS DOUBLE) AS {r}" for c, r in zip(features, raw))
     cast = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
     fill = imputer(raw, filled)
+    fill = fill.fit(means) if means is not None else fill
     assemble = VectorAssembler(inputCols=filled, outputCol=VECTOR, handleInvalid="error")
     return [cast, fill, assemble]
 
@@ -103,12 +108,15 @@ def classifier(label: str = DEFAULT_LABEL, **params) -> LogisticRegression:
     )
 
 
-def check_label(df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10) -> tuple[int, int]:
-    """Validate the label of the rows to fit; return the class count and the row count.
+def check_label(
+    df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10, features: Sequence[str] = ()
+) -> tuple[int, int, list[float]]:
+    """Validate the rows to fit; return the class count, the row count and the means of ``features``.
 
     Every row must carry a whole, non-negative label no larger than
     ``max_grade``; a stray huge label would otherwise make the fit allocate
-    that many classes.  One aggregate job, one row to the driver.
+    that many classes.  Every feature needs a value in some row, as there is
+    no mean to fill it with otherwise.  One aggregate job, one row to the driver.
     """
     if label not in df.columns:
         raise ValueError(f"the label column {label!r} is missing; found {df.columns}")
@@ -119,16 +127,20 @@ def check_label(df: DataFrame, label: str = DEFAULT_LABEL, max_grade: int = 10)
         F.count_if(y != F.floor(y)).alias("fractional"),
         F.min(y).alias("lo"),
         F.max(y).alias("hi"),
+        F.array(*(F.avg(F.nanvl(col(c).try_cast("double"), F.lit(None).cast("double"))) for c in features)).alias("means"),
     ).first()
     if row["rows"] == 0:
-        raise ValueError("no labelled rows to fit")
+        raise ValueError(f"no labelled rows to fit: {label!r} holds no whole number")
     if row["nulls"]:
         raise ValueError(f"{row['nulls']} rows to fit have a null {label!r}")
     if row["fractional"]:
         raise ValueError(f"{label!r} must hold whole numbers; {row['fractional']} rows do not")
     if row["lo"] < 0 or row["hi"] > max_grade:
         raise ValueError(f"{label!r} must lie in [0, {max_grade}]; found [{row['lo']}, {row['hi']}]")
-    return int(row["hi"]) + 1, int(row["rows"])
+    empty = [c for c, mean in zip(features, row["means"]) if mean is None]
+    if empty:
+        raise ValueError(f"no row to fit has a value in {', '.join(empty)}")
+    return int(row["hi"]) + 1, int(row["rows"]), row["means"]
 
 
 # Fewer rows than this per partition make each optimizer pass pay more in
@@ -167,19 +179,20 @@ def fit_classifier(
     check_castable(train, features)
     # Only the feature and label columns reach the fit.  They are kept on
     # local disk while fitting, so the input's lineage (an upload parse, say)
-    # runs once for the label check, the mean pass and the classifier's first
-    # pass; the classifier keeps its own blocks in memory, so a large input is
+    # runs once for the check of labels and means and the classifier's first pass; the classifier keeps its own blocks in memory, so a large input is
     # not held in memory twice.
     labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
     labelled = labelled.persist(StorageLevel.DISK_ONLY)
     try:
-        _, rows = check_label(labelled, label, max_grade)
+        _, rows, means = check_label(labelled, label, max_grade, features)
+        names = [_internal(RAW_PREFIX, c) for c in features]
+        fill = train.sparkSession.createDataFrame([means], ", ".join(f"{c} double" for c in names))
         spread_out = spread(labelled, rows)
         repartitioned = spread_out is not labelled
         if repartitioned:
             spread_out = spread_out.persist(StorageLevel.DISK_ONLY)
         try:
-            pipeline = Pipeline(stages=[*preprocessing_stages(features), classifier(label, **params)])
+            pipeline = Pipeline(stages=[*preprocessing_stages(features, fill), classifier(label, **params)])
             return pipeline.fit(spread_out)
         finally:
             if repartitioned:
@@ -289,7 +302,7 @@ def select_model(
     labelled = train.filter(col(label).isNotNull()).select(*[col(c) for c in features], col(label))
     labelled = labelled.persist(StorageLevel.DISK_ONLY)
     try:
-        _, rows = check_label(labelled, label, max_grade)
+        _, rows, _ = check_label(labelled, label, max_grade)
         source = spread(labelled, rows)
         prep = Pipeline(stages=preprocessing_stages(features)).fit(source)
         prepared = prep.transform(source).select(VECTOR, label).persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 
 from gradewise.functions.splits import HOLDOUT, TRAIN, keyed_side, random_side
 from gradewise.functions.text import clean_name
+from gradewise.session import new_path
 
+_DRAWN = "__gw_drawn"
 DEFAULT_LABEL = "quality"
 
 # Types a feature may have: each has a well-defined conversion to double.
@@ -152,6 +154,25 @@ def with_side(df: DataFrame, key: str | None = None, seed: int = 42, train_fract
     return df.withColumn(name, side)
 
 
+def drawn_sides(df: DataFrame, fraction: float, seed: int = 42) -> list[DataFrame]:
+    """Draw each row's side once, at random, and return both sides.
+
+    The rows are written with their side to the shared checkpoint folder.  Both
+    results read that copy, so no later job can draw again and move a row.
+    """
+    spark, path = df.sparkSession, new_path(df.sparkSession, "drawn-sides")
+    drawn = df.withColumn(_DRAWN, F.rand(seed) < fraction)
+    drawn.write.parquet(path)
+    kept = spark.read.schema(drawn.schema).parquet(path)
+    return [kept.filter(side).drop(_DRAWN) for side in (F.col(_DRAWN), ~F.col(_DRAWN))]
+
+
+def whole_number(c: str) -> Column:
+    """A label as a whole number; null where it is anything else, such as ``NA`` or 5.9."""
+    value = col(c).try_cast("double")
+    return F.when(value == F.floor(value), value.try_cast("int"))
+
+
 def split(
     df: DataFrame,
     weights: tuple[float, float] = (0.7, 0.3),
@@ -161,12 +182,11 @@ def split(
     """Split rows into train and holdout DataFrames.
 
     With ``key`` the side comes from a hash of the key, which is repeatable
-    and independent of partitioning.  Without it Spark's seeded
-    ``randomSplit`` is used, whose sides depend on the partitioning.
+    and independent of partitioning.  Without it see :func:`drawn_sides`.
     """
     total = float(sum(weights))
     fraction = weights[0] / total
     if key is None:
-        return df.randomSplit([fraction, 1.0 - fraction], seed)
+        return drawn_sides(df, fraction, seed)
     side = keyed_side(key, seed, fraction)
     return [df.filter(side == TRAIN), df.filter(side == HOLDOUT)]

@@ -22,11 +22,14 @@ from gradewise.operators.prepare import (
     apply_fill,
     cast_features,
     col,
+    drawn_sides,
     feature_columns,
     fill_means,
     normalize_headers,
     require_label,
+    whole_number,
 )
+from gradewise.session import path_exists
 from gradewise.sources.delimited import read_samples
 
 log = logging.getLogger(__name__)
@@ -48,10 +51,21 @@ def _split_sides(
     if random_by:
         draw = uniform_hash(seed, *random_by)
         return df.filter(draw < train_fraction), df.filter(draw >= train_fraction)
-    train, holdout = df.randomSplit([train_fraction, 1.0 - train_fraction], seed)
+    train, holdout = drawn_sides(df, train_fraction, seed)
     return train, holdout
 
 
+def _refuse_existing(spark: SparkSession, path: str | None, overwrite: bool) -> None:
+    """Fail before a fit, not after it, when the model could not be saved."""
+    if path is not None and not overwrite and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists; choose another path or overwrite it")
+
+
+def whole_labels(df: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
+    """Require the label column and turn whatever is not a whole number into a missing label."""
+    return require_label(df, label).withColumn(label, whole_number(label))
+
+
 def compat_fill(df: DataFrame, features: Sequence[str], label: str = DEFAULT_LABEL) -> DataFrame:
     """Fill every feature and the label with whole-table means, each in its own type.
 
@@ -83,9 +97,10 @@ def train_holdout(
     on the train side only.  ``compat=True`` instead fills every column,
     label included, with its whole-table mean before splitting.  The split
     is keyed by an md5 of ``key`` when given, else a seeded hash of
-    ``random_by`` columns, else Spark's ``randomSplit``.
+    ``random_by`` columns, else one random draw per row.
     """
-    require_label(df, label)
+    _refuse_existing(df.sparkSession, model_path, overwrite)
+    df = whole_labels(df, label)
     features = list(features) if features is not None else feature_columns(df, label, exclude)
     if compat:
         df = compat_fill(cast_features(df, features), features, label)
@@ -112,7 +127,7 @@ def fit_and_score(
     With ``compat=True`` every feature and the label are first filled with
     whole-table means, so unlabelled rows take part with a truncated mean grade.
     """
-    require_label(df, label)
+    df = whole_labels(df, label)
     features = list(features) if features is not None else feature_columns(df, label, exclude)
     if compat:
         df = compat_fill(cast_features(df, features), features, label)
@@ -123,7 +138,7 @@ def fit_and_score(
 
 def validate(model: PipelineModel, validation: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     """Score a separate labelled table with a trained model and report its metrics."""
-    require_label(validation, label)
+    validation = whole_labels(validation, label)
     return evaluate(predict(model, validation.filter(col(label).isNotNull())), label, "prediction")
 
 
@@ -138,7 +153,8 @@ def train_and_validate(
     **params,
 ) -> JobResult:
     """Fit on all labelled training rows, save, and report metrics on the validation rows."""
-    require_label(train, label)
+    _refuse_existing(train.sparkSession, model_path, overwrite)
+    train = whole_labels(train, label)
     features = list(features) if features is not None else feature_columns(train, label, exclude)
     model = fit_classifier(train, label, features, **params)
     if model_path is not None:
@@ -155,13 +171,13 @@ def report(metrics: DataFrame, headline: str = "f1") -> dict:
 
 
 def reported(metrics: DataFrame, headline: str = "f1") -> DataFrame:
-    """Compute and log a one-row metrics DataFrame once; return that row as a DataFrame.
+    """Compute a one-row metrics DataFrame once, print its ``headline``, and return that row as a DataFrame.
 
     The returned frame holds the computed values, so showing or collecting
     it does not score the data a second time.
     """
     row = metrics.first()
-    log.info("%s=%s %s", headline, row[headline] if row is not None else None, row)
+    print(f"{headline}: {row[headline] if row is not None else None}")
     return metrics.sparkSession.createDataFrame([row] if row is not None else [], metrics.schema)
 
 

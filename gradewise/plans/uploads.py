@@ -87,9 +87,8 @@ class UploadTraining:
     model_path: str | None
 
 
-def _log_rejected(rejected: DataFrame, limit: int = 50) -> None:
-    shown = rejected.limit(limit).collect()
-    for r in shown:
+def _log_rejected(rejected: DataFrame) -> None:
+    for r in rejected.toLocalIterator():
         log.warning("skipping upload %s (%s): %s", r.file_id, r.role, r.reason)
 
 
@@ -98,6 +97,18 @@ def labelled_lines(files: DataFrame, lines: DataFrame, roles: tuple[str, ...]) -
     return U.parsed_samples(files, lines, roles, LABEL).filter(F.col(LABEL).isNotNull())
 
 
+def fit_uploads(
+    files: DataFrame, lines: DataFrame, model_path: str | None = None, overwrite: bool = False, **params
+) -> tuple[PipelineModel, DataFrame]:
+    """Fit on accepted training uploads; name every upload that is skipped, and return those too."""
+    rejected = U.rejected_files(files, lines)
+    _log_rejected(rejected)
+    model = M.fit_classifier(labelled_lines(files, lines, ("training",)), LABEL, FEATURES, **params)
+    if model_path is not None:
+        M.save_model(model, model_path, overwrite)
+    return model, rejected
+
+
 def train_from_uploads(
     files: DataFrame,
     lines: DataFrame,
@@ -106,12 +117,7 @@ def train_from_uploads(
     **params,
 ) -> UploadTraining:
     """Fit on accepted training uploads and report metrics on accepted validation uploads."""
-    rejected = U.rejected_files(files, lines)
-    _log_rejected(rejected)
-    train = labelled_lines(files, lines, ("training",))
-    model = M.fit_classifier(train, LABEL, FEATURES, **params)
-    if model_path is not None:
-        M.save_model(model, model_path, overwrite)
+    model, rejected = fit_uploads(files, lines, model_path, overwrite, **params)
     validation = labelled_lines(files, lines, ("validation",))
     metrics = evaluate(M.predict(model, validation), LABEL, "prediction")
     return UploadTraining(model, metrics, rejected, model_path)
@@ -150,7 +156,7 @@ def upload_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upload_model(spark: SparkSession, folder: str) -> str:
     path = new_path(spark, "upload-model")
-    train_from_uploads(_files(spark, folder), _lines(spark, folder), path)
+    fit_uploads(_files(spark, folder), _lines(spark, folder), path)
     return path
 
 

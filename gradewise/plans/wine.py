@@ -23,7 +23,7 @@ from gradewise.operators.metrics import evaluate, majority_scores
 from gradewise.operators.prepare import apply_fill, assemble_features, col, features_array, fill_means
 from gradewise.operators.profiling import column_means, label_check, null_counts, preview, profile_columns
 from gradewise.plans import jobs
-from gradewise.session import new_path
+from gradewise.session import new_path, path_exists
 from gradewise.sources.tables import read_table
 
 LABEL = "quality"
@@ -117,12 +117,14 @@ def scored_requests(
 ) -> DataFrame:
     """Grade each distinct scoring request with the model trained on all labelled samples.
 
-    The model is fitted and saved, then loaded back, so scoring uses exactly
+    A model saved at ``model_path`` is used as it is.  Otherwise the model is
+    fitted and saved there, then loaded back, so scoring uses exactly
     what a separate serving job would.  Redeliveries are exact copies and
     are dropped before scoring; results are written keyed by request_id.
     """
     model_path = model_path or new_path(spark, "request-model")
-    M.save_model(M.fit_classifier(samples(spark, folder), LABEL, FEATURES), model_path)
+    if not path_exists(spark, model_path):
+        M.save_model(M.fit_classifier(samples(spark, folder), LABEL, FEATURES), model_path)
     model = M.load_model(model_path)
     requests = read_table(spark, folder, "scoring_requests").dropDuplicates(["request_id"])
     scored = M.predict(model, requests).select("request_id", "prediction", "probability")
@@ -217,9 +219,13 @@ def saved_model_summary(spark: SparkSession, folder: str, model_path: str | None
 
 
 def reloaded_predictions(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Reload the saved train-side pipeline and grade every validation sample by column name."""
+    """Load the pipeline saved at ``model_path`` and grade every validation sample by column name.
+
+    Without a saved pipeline there, the train-side one is fitted and saved first.
+    """
     model_path = model_path or new_path(spark, "saved-model")
-    M.save_model(_train_side_model(spark, folder), model_path)
+    if not path_exists(spark, model_path):
+        M.save_model(_train_side_model(spark, folder), model_path)
     model = M.load_model(model_path)
     validation = read_table(spark, folder, "validation_samples")
     return M.predict(model, validation).select(KEY, "prediction")

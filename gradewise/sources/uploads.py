@@ -96,10 +96,10 @@ def label_presence(files: DataFrame, lines: DataFrame, label: str = LABEL, sep:
 
 def require_labels(presence: DataFrame, label: str = LABEL, roles: Sequence[str] = LABELLED_ROLES) -> DataFrame:
     """Raise naming the label when a labelled-role file lacks it; otherwise return ``presence``."""
-    bad = presence.filter(F.col("role").isin(*roles) & ~F.col("has_label")).select("file_id").limit(20).collect()
-    if bad:
-        ids = ", ".join(str(r.file_id) for r in bad)
-        raise ValueError(f"the label column {label!r} is missing from labelled upload(s): {ids}")
+    bad = presence.filter(F.col("role").isin(*roles) & ~F.col("has_label")).select("file_id")
+    ids = [str(r.file_id) for r in bad.toLocalIterator()]
+    if ids:
+        raise ValueError(f"the label column {label!r} is missing from {len(ids)} labelled upload(s): {', '.join(ids)}")
     return presence
 
 

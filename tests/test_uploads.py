@@ -113,7 +113,7 @@ def test_lookup_join_salted_path_equals_broadcast_path(spark):
     big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k bigint, name string")
     broadcast = lookup_join(big, small, ["k"], salt_by=["v"])
-    salted = lookup_join(big, small, ["k"], salt_by=["v"], broadcast_rows=0, salt_buckets=8)
+    salted = lookup_join(big, small, ["k"], salt_by=["v"], broadcast_bytes=-1, salt_buckets=8)
     assert sorted(broadcast.collect()) == sorted(salted.select(*broadcast.columns).collect())
 
 
@@ -136,6 +136,6 @@ def test_cleaning_a_clean_name_changes_nothing_on_generated_uploads(spark, table
 def test_salted_header_join_matches_broadcast_on_generated_uploads(spark, tables_small):
     lines = read_table(spark, tables_small, "upload_lines")
     broadcast = U.cells(lines)
-    salted = U.cells(lines, broadcast_rows=0, salt_buckets=16)
+    salted = U.cells(lines, broadcast_bytes=-1, salt_buckets=16)
     assert broadcast.count() == salted.count()
     assert broadcast.exceptAll(salted).count() == 0
