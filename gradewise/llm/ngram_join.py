@@ -12,11 +12,12 @@ full, so the index decides the work, never the result.
   that signature, so a large group of copies costs one comparison per member.
   Pairs that still lie in different components afterwards are compared one by one.
 * How frequent a shingle is comes from a table of document counts over all
-  documents, of fixed size (a megabyte), whatever the size of the corpus.
+  documents, of fixed size (two megabytes), whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from gradewise.llm.components import connected_components
 from gradewise.llm.stored import stored
 from gradewise.llm.words import mix, shingle_sets
 
-_SLOTS = 1 << 20
+_SLOTS = 1 << 21
 _FREQUENT = 64  # order levels from here on belong to frequent shingles
 _CLASSES = 64
 
@@ -74,24 +75,32 @@ def shingle_order(texts: DataFrame, width: int, frequent_docs: int) -> np.ndarra
     return (level + _FREQUENT * ((excess > frequent_docs) & (level > 0))).astype(np.uint8)
 
 
-def combinations(tokens: np.ndarray, k: int) -> np.ndarray:
-    """One hash for every choice of ``k`` of the tokens, in their given order."""
+def combinations(tokens: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for every choice of ``k`` of the tokens, in their given order, and the last position it uses."""
     chosen, last = tokens, np.arange(len(tokens))
     for _ in range(k - 1):
         left = len(tokens) - 1 - last
         last = np.arange(left.sum()) - np.repeat(np.cumsum(left) - left, left) + np.repeat(last + 1, left)
         chosen = mix(np.repeat(chosen, left)) + tokens[last]
-    return chosen
+    return chosen, last
 
 
-def signatures(shingles: np.ndarray, levels: np.ndarray, percent: int, k: int) -> np.ndarray:
-    """What a set is indexed under: rare shingles of its extended prefix, and combinations of frequent ones."""
+def signatures(shingles: np.ndarray, levels: np.ndarray, percent: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is indexed under: rare shingles of its extended prefix, and combinations of frequent ones.
+
+    With each comes its place in the order, that of its last shingle.
+    """
     needed = -(-percent * len(shingles) // 100)
     level = levels[_slot(shingles)]
     prefix = np.argsort(level, kind="stable")[: len(shingles) - needed + k]
     prefix, frequent = shingles[prefix], level[prefix] >= _FREQUENT
-    single = prefix if needed < k else prefix[~frequent]
-    return np.concatenate([single, combinations(prefix[frequent], k)])
+    single = np.flatnonzero(~frequent | (needed < k))
+    several, last = combinations(prefix[frequent], k)
+    return np.concatenate([prefix[single], several]), np.concatenate([single, np.flatnonzero(frequent)[last]])
+
+
+def _ends(lists: list[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *map(len, lists)], dtype=np.int32)
 
 
 def _profile(
@@ -103,13 +112,15 @@ def _profile(
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
-                sizes, sums, checks, shapes, signs = [], [], [], [], []
+                sizes, sums, checks, shapes, signs, places = [], [], [], [], [], []
                 for shingles in shingle_sets(batch.column(1), width):
                     sizes.append(len(shingles))
                     sums.append(int(shingles.sum()) - 2**63)
                     checks.append(int(mix(shingles).sum()) - 2**63)
                     shapes.append(np.diff(np.searchsorted(shingles, bounds), prepend=0, append=len(shingles)))
-                    signs.append(signatures(shingles, levels.value, percent, k).view(np.int64))
+                    own, place = signatures(shingles, levels.value, percent, k)
+                    signs.append(own.view(np.int64))
+                    places.append(place.astype(np.int32))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": batch.column(0),
@@ -120,9 +131,8 @@ def _profile(
                             np.arange(0, _CLASSES * len(sizes) + 1, _CLASSES, dtype=np.int32),
                             np.concatenate(shapes).astype(np.int32),
                         ),
-                        "signs": pa.ListArray.from_arrays(
-                            np.cumsum([0, *map(len, signs)], dtype=np.int32), np.concatenate(signs)
-                        ),
+                        "signs": pa.ListArray.from_arrays(ends := _ends(signs), np.concatenate(signs)),
+                        "places": pa.ListArray.from_arrays(ends, np.concatenate(places)),
                     }
                 )
 
@@ -135,7 +145,7 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
                 sets = [x.view(np.int64) for x in shingle_sets(batch.column(1), width)]
-                column = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)], dtype=np.int32), np.concatenate(sets))
+                column = pa.ListArray.from_arrays(_ends(sets), np.concatenate(sets))
                 yield pa.RecordBatch.from_pydict({"id": batch.column(0), "shingles": column})
 
     return run
@@ -145,6 +155,11 @@ def _similar(common: str, size_a: str, size_b: str, percent: int) -> str:
     return f"100 * ({common}) >= {percent} * ({size_a} + {size_b} - ({common}))"
 
 
+def _in_prefix(place: str, size: str, other: str, percent: int, k: int) -> str:
+    """Whether a signature stands early enough in a set to be needed for meeting a similar set of another size."""
+    return f"{place} < {size} - ceil({percent} * ({size} + {other}) / {100 + percent}) + {k}"
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough.
 
@@ -169,10 +184,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     return stored(both.where(_similar(common, "size(set_a)", "size(set_b)", percent)).select("a", "b"), "links")
 
 
-def _across(index: DataFrame, labels: DataFrame) -> DataFrame:
+def _shared(postings: DataFrame) -> DataFrame:
+    """Signatures that more than one document has, each with its centre, the smallest id that has it early.
+
+    A set shares more with a similar one that is no smaller, so of every two similar
+    sets the smaller one has a common signature within a shorter prefix.
+    """
+    ends = postings.groupBy("sign").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.when(F.col("early"), F.col("id"))).alias("centre")
+    )
+    return ends.where("first != last and centre is not null").select("sign", "centre")
+
+
+def _across(index: DataFrame, labels: DataFrame, percent: int, combine: int) -> DataFrame:
     """Pairs that share a signature but lie in different components, besides those with the signature's centre."""
     placed = index.join(labels, F.expr("id = node"), "left").select(
-        "sign", "id", "centre", F.coalesce("component", "id").alias("component")
+        "sign", "id", "size", "place", "centre", F.coalesce("component", "id").alias("component")
     )
     main = (
         placed.groupBy("sign", "component")
@@ -183,10 +210,19 @@ def _across(index: DataFrame, labels: DataFrame) -> DataFrame:
         .drop("parts")
     )
     split = placed.where("id != centre").join(main, "sign")
-    apart = split.where("component != main").select("sign", F.col("id").alias("a"), F.col("component").alias("of_a"))
+    apart = split.where("component != main").select(
+        "sign",
+        F.col("id").alias("a"),
+        F.col("size").alias("size_a"),
+        F.col("place").alias("place_a"),
+        F.col("component").alias("of_a"),
+    )
     return (
         apart.join(split, "sign")
         .where("of_a != component and (component = main or a < id)")
+        .where(f"100 * least(size_a, size) >= {percent} * greatest(size_a, size)")
+        .where(_in_prefix("place_a", "size_a", "size", percent, combine))
+        .where(_in_prefix("place", "size", "size_a", percent, combine))
         .select("a", F.col("id").alias("b"))
         .distinct()
     )
@@ -219,21 +255,27 @@ def similar_documents(
     profiles = stored(
         texts.mapInArrow(
             _profile(width, percent, combine, levels),
-            "id long, size long, sum long, check long, shape array<int>, signs array<long>",
+            "id long, size long, sum long, check long, shape array<int>, signs array<long>, places array<int>",
         ),
         "profiles",
     )
     classes = profiles.where("size > 0").groupBy("size", "sum", "check").agg(F.min("id").alias("first"))
     nodes = profiles.where("size > 0").join(classes, ["size", "sum", "check"]).where("id = first")
 
-    postings = nodes.select("id", F.explode("signs").alias("sign"))
-    centres = postings.groupBy("sign").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre != last")
-    index = stored(postings.join(centres.drop("last"), "sign"), "index")
+    # Similar sets differ in size by less than one band, so they share the band of the smaller one or the next.
+    listed = nodes.select("id", "size", F.explode(F.arrays_zip("signs", "places")).alias("posting"))
+    postings = listed.select("id", "size", F.col("posting.signs").alias("sign"), F.col("posting.places").alias("place"))
+    postings = postings.withColumn("early", F.expr(_in_prefix("place", "size", "size", percent, combine)))
+    band = F.floor(F.log("size") / math.log(100 / min(percent, 99)))
+    banded = postings.join(_shared(postings).select("sign"), "sign").select(
+        "id", "size", "place", "early", F.explode(F.array(band, band + 1)).alias("band"), "sign"
+    ).select("id", "size", "place", "early", F.xxhash64("sign", "band").alias("sign"))
+    index = stored(banded.join(_shared(banded), "sign"), "index")
     nodes = nodes.select("id", "size", "shape")
 
     stars = index.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     labels = connected_components(_verified(stars, nodes, texts, width, percent))
-    rest = _verified(_across(index, labels), nodes, texts, width, percent)
+    rest = _verified(_across(index, labels, percent, combine), nodes, texts, width, percent)
     label = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
     bridges = rest.join(label("a"), "a", "left").join(label("b"), "b", "left")
     joined = connected_components(

@@ -66,9 +66,9 @@ def test_shingle_sets_have_the_sizes_of_the_word_sets():
 
 def test_combinations_are_all_choices():
     tokens = np.array([3, 5, 8, 13, 21], np.uint64)
-    assert len(set(combinations(tokens, 2).tolist())) == 10
-    assert len(set(combinations(tokens, 3).tolist())) == 10
-    assert set(combinations(tokens[1:4], 2).tolist()) < set(combinations(tokens, 2).tolist())
+    assert len(set(combinations(tokens, 2)[0].tolist())) == 10
+    assert len(set(combinations(tokens, 3)[0].tolist())) == 10
+    assert set(combinations(tokens[1:4], 2)[0].tolist()) < set(combinations(tokens, 2)[0].tolist())
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
