@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,6 +30,7 @@ class WordEncoder:
         self.definition, self.max_words = definition, max_words
         self._known: dict[str, bytes] = {}
         self._tokenizer: Tokenizer | None = None
+        self._special: list[str] = []
 
     @classmethod
     def from_file(cls, path: str) -> WordEncoder:
@@ -42,10 +44,17 @@ class WordEncoder:
         """The ids of each text (null: none), each followed by the id ``end`` if given."""
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self.definition)
+            self._special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
         if len(self._known) > self.max_words:
             self._known.clear()
-        pieces = [_PIECES.findall(text or "") for text in texts]
-        new = list(set().union(*pieces) - self._known.keys())
+        # White space before a special token's name is split differently, so such a text is looked up as a whole.
+        pieces = [
+            [text] if any(x in text for x in self._special) else _PIECES.findall(text) for text in (x or "" for x in texts)
+        ]
+        new = set()
+        for own in pieces:
+            new.update(filterfalse(self._known.__contains__, own))
+        new = list(new)
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[word] = np.array(encoding.ids, "<u4").tobytes()
         last = b"" if end is None else end.to_bytes(4, "little")

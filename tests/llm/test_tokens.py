@@ -15,7 +15,7 @@ from gradewise.llm.token_ids import WordEncoder
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 SCHEMA = "doc_id long, text string, start string, part int"
 # Made-up texts with odd white space, contractions, combining marks and a special token's name.
-ODD = [None, "", " ", "a", "\n\n a  b\t c \n", "It's, don't. we'll!", "éa .́ x", "x y  z", "<|endoftext|> hi"]
+ODD = [None, "", " ", "a", "\n\n a  b\t c \n", "It's, don't. we'll!", "éa .́ x", "x y  z", "<|endoftext|> hi", "a  <|endoftext|>"]
 
 
 def encoder(name: str) -> WordEncoder:
@@ -36,6 +36,14 @@ def test_word_by_word_equals_whole_text(tokenizers, name, text):
     assert words.encode([text], 2) == [np.array([*ids, 2], "<u4").tobytes()]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_odd_texts_equal_whole_text(tokenizers, name):
+    words, whole = tokenizers[name]
+    for text in ODD:
+        ids = whole.encode(text or "", add_special_tokens=False).ids
+        assert words.encode([text]) == [np.array(ids, "<u4").tobytes()]
+
+
 def documents() -> list[tuple]:
     draw = random.Random(4)
     texts = [*ODD, *(" ".join(draw.choices(["the", "cat", "Zürich", "sat,", "x1"], k=draw.randint(1, 900))) for _ in range(80))]
