@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
@@ -197,9 +197,13 @@ def _shared(postings: DataFrame) -> DataFrame:
 
 
 def _across(index: DataFrame, labels: DataFrame, percent: int, combine: int) -> DataFrame:
-    """Pairs that share a signature but lie in different components, besides those with the signature's centre."""
+    """Pairs that share a signature but lie in different components, besides those with the signature's centre.
+
+    Documents with a passage in common share a run of signatures.  They meet under the first
+    of a run only: where the signature before is the same in both, they have met under that.
+    """
     placed = index.join(labels, F.expr("id = node"), "left").select(
-        "sign", "id", "size", "place", "centre", F.coalesce("component", "id").alias("component")
+        "sign", "band", "id", "size", "place", "centre", F.coalesce("component", "id").alias("component")
     )
     main = (
         placed.groupBy("sign", "component")
@@ -209,17 +213,20 @@ def _across(index: DataFrame, labels: DataFrame, percent: int, combine: int) ->
         .where("parts > 1")
         .drop("parts")
     )
-    split = placed.where("id != centre").join(main, "sign")
+    in_order = Window.partitionBy("id", "band").orderBy("place", "sign")
+    split = placed.where("id != centre").join(main, "sign").withColumn("before", F.lag("sign").over(in_order))
     apart = split.where("component != main").select(
         "sign",
         F.col("id").alias("a"),
         F.col("size").alias("size_a"),
         F.col("place").alias("place_a"),
         F.col("component").alias("of_a"),
+        F.col("before").alias("before_a"),
     )
     return (
         apart.join(split, "sign")
         .where("of_a != component and (component = main or a < id)")
+        .where("before is null or before_a is null or before != before_a")
         .where(f"100 * least(size_a, size) >= {percent} * greatest(size_a, size)")
         .where(_in_prefix("place_a", "size_a", "size", percent, combine))
         .where(_in_prefix("place", "size", "size_a", percent, combine))
@@ -269,7 +276,7 @@ def similar_documents(
     band = F.floor(F.log("size") / math.log(100 / min(percent, 99)))
     banded = postings.join(_shared(postings).select("sign"), "sign").select(
         "id", "size", "place", "early", F.explode(F.array(band, band + 1)).alias("band"), "sign"
-    ).select("id", "size", "place", "early", F.xxhash64("sign", "band").alias("sign"))
+    ).select("id", "size", "place", "early", "band", F.xxhash64("sign", "band").alias("sign"))
     index = stored(banded.join(_shared(banded), "sign"), "index")
     nodes = nodes.select("id", "size", "shape")
 
