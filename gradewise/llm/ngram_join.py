@@ -280,7 +280,15 @@ def similar_documents(
     index = stored(banded.join(_shared(banded), "sign"), "index")
     nodes = nodes.select("id", "size", "shape")
 
-    stars = index.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = (
+        index.where("id != centre")
+        .groupBy(F.col("centre").alias("a"), F.col("id").alias("b"))
+        .agg(F.min("place").alias("place"), F.min("size").alias("size"))
+        .join(nodes.select(F.col("id").alias("a"), F.col("size").alias("size_a")), "a")
+        .where(f"100 * least(size_a, size) >= {percent} * greatest(size_a, size)")
+        .where(_in_prefix("place", "size", "size_a", percent, combine))
+        .select("a", "b")
+    )
     labels = connected_components(_verified(stars, nodes, texts, width, percent))
     rest = _verified(_across(index, labels, percent, combine), nodes, texts, width, percent)
     label = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
