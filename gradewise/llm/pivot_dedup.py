@@ -28,6 +28,22 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_out(sample: np.ndarray, wanted: int, least: int, limit: float) -> np.ndarray:
+    """The first ``wanted`` unit vectors of a sample of which no two have a cosine of ``limit`` or more.
+
+    Closer ones are added only to reach ``least``.
+    """
+    taken, covered = [], np.zeros(len(sample), bool)
+    for i in range(len(sample)):
+        if len(taken) == wanted:
+            break
+        if not covered[i]:
+            taken.append(i)
+            covered |= sample @ sample[i] >= limit
+    others = np.setdiff1d(np.arange(len(sample)), taken)
+    return sample[taken + others[: max(0, least - len(taken))].tolist()]
+
+
 def _describe(pivots: Broadcast, nearest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = pivots.value
@@ -44,11 +60,16 @@ def _describe(pivots: Broadcast, nearest: int) -> Callable[[Iterator[pa.RecordBa
     return run
 
 
-def _meets_first(a: np.ndarray, b: np.ndarray, lo: int, hi: int) -> np.ndarray:
-    """Whether ``(lo, hi)`` are the two smallest pivots that each row of ``a`` and ``b`` have in common."""
-    common = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, np.iinfo(np.int32).max)
-    common.sort(axis=1)
-    return (common[:, 0] == lo) & (common[:, 1] == hi)
+def _earlier(pivots: np.ndarray, lo: int, hi: int) -> list[np.ndarray]:
+    """For each row, the pivots below ``hi`` other than ``lo``, as bits of a few 64-bit words.
+
+    Two rows that have one of them in common also meet under a smaller pair of pivots.
+    """
+    rows, places = np.nonzero((pivots < hi) & (pivots != lo))
+    known, bit = np.unique(pivots[rows, places], return_inverse=True)
+    words = np.zeros((-(-len(known) // 64), len(pivots)), np.uint64)
+    np.bitwise_or.at(words, (bit // 64, rows), np.uint64(1) << (bit % 64).astype(np.uint64))
+    return list(words)
 
 
 def _compare(threshold: float, width: int) -> Callable[[pa.Table], pa.Table]:
@@ -57,15 +78,18 @@ def _compare(threshold: float, width: int) -> Callable[[pa.Table], pa.Table]:
         lo, hi, left, right = (cell[x][0].as_py() for x in ("lo", "hi", "left", "right"))
         vectors, pivots = unit_rows(matrix(cell["vector"], width)), matrix(cell["pivots"], len(cell["pivots"][0]))
         rows, columns = np.flatnonzero(block == left), np.flatnonzero(block == right)
+        earlier = _earlier(pivots, lo, hi)
         first, second = [], []
         for start in range(0, len(rows), 256):
             some = rows[start : start + 256]
-            x, y = np.nonzero(vectors[some] @ vectors[columns].T >= threshold)
-            x, y = some[x], columns[y]
-            x, y = (x[x < y], y[x < y]) if left == right else (x, y)
-            own = _meets_first(pivots[x], pivots[y], lo, hi)
-            first.append(x[own])
-            second.append(y[own])
+            near = vectors[some] @ vectors[columns].T >= threshold
+            if left == right:
+                near &= some[:, None] < columns
+            for word in earlier if near.any() else []:
+                near &= (word[some, None] & word[columns]) == 0
+            x, y = np.nonzero(near)
+            first.append(some[x])
+            second.append(columns[y])
         x, y = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (first, second))
         links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
         label = ids.copy()
@@ -100,7 +124,9 @@ def near_duplicate_vectors(
     (whether it is that smallest one).  No link below the threshold is
     reported; links between vectors that share fewer than two of their
     ``nearest`` pivots are missed.  The pivots are a sample of the vectors,
-    about twice the square root of their number and at most ``max_pivots``.
+    about twice the square root of their number and at most ``max_pivots``.  No
+    two of them are closer than twice the angle of ``threshold``: a dense group
+    has one pivot of its own and shares the others, so its members agree on them.
 
     Equal vectors are compared once and counted as often as they occur.
     Vectors that are null, empty, zero or hold a null or non-finite component,
@@ -113,8 +139,9 @@ def near_duplicate_vectors(
     classes = stored(good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     n, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     wanted = int(min(max_pivots, max(32, 2 * n**0.5)))
-    sample = classes.orderBy(F.xxhash64("id"), "id").select("vector").limit(wanted).toArrow()
-    points = spark.sparkContext.broadcast(unit_rows(matrix(sample["vector"], width)))
+    sample = classes.orderBy(F.xxhash64("id"), "id").select("vector").limit(4 * wanted).toArrow()
+    pivots = spread_out(unit_rows(matrix(sample["vector"], width)), wanted, nearest, 2 * threshold**2 - 1)
+    points = spark.sparkContext.broadcast(pivots)
 
     fields = "vector array<double>, id long, copies long, pivots array<int>"
     described = classes.select(F.col("vector").cast("array<double>"), "id", "copies").mapInArrow(

@@ -46,6 +46,18 @@ def test_near_duplicates_against_brute_force(spark, made_up_vectors):
     assert all(found[i] == 0 for i, *_ in ODD)
 
 
+def test_near_copies_in_a_large_group_are_linked(spark):
+    """A third of these made-up vectors are copies of one, each with noise of its own."""
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(3000, 64))
+    noise = draw.normal(size=(1000, 64))
+    rows[:1000] = rows[0] + 0.16 * np.linalg.norm(rows[0]) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum() - len(rows)
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist(), 1, "") for i, v in enumerate(rows)], SCHEMA))
+    assert 0.9 * true <= got.agg(F.sum("n_links")).first()[0] <= true
+
+
 def test_top_k_equals_a_full_sort(spark, made_up_vectors):
     rows = [(i, v.tolist(), 1, "") for i, v in made_up_vectors.items()]
     table = spark.createDataFrame(rows + ODD[:2] + ODD[3:], SCHEMA)
