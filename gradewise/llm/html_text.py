@@ -8,7 +8,9 @@ to the page's body is the threshold that other parts must reach to count too.
 
 Parts that are never article text (scripts, menus, forms, page headers and
 footers, sidebars, adverts, notices, reader comments) are left out by their tag,
-role, class or id before densities are computed.
+role, class or id before densities are computed.  A form, or an element with such
+a class, id or role, stays when it encloses the article or most of the page's text
+outside links.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = set(
-    "head script style noscript template iframe object svg math canvas audio video map nav aside footer form button "
+    "head script style noscript template iframe object svg math canvas audio video map nav aside footer button "
     "select textarea input dialog menu".split()
 )
 _INLINE = set(
@@ -53,7 +55,14 @@ _NOISE = re.compile(
     r"copyright|disclaimer|pagination|pager)(?=$|[\s_-]|\d)",
     re.IGNORECASE,
 )
+# Classes that tell how a page is laid out, such as has-sidebar or page-with-ads.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|not|with|without)[_-]\S*", re.IGNORECASE)
 _ARTICLE = {"article", "main", "body", "html"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+def _is_noise(names: str) -> bool:
+    return bool(names) and _NOISE.search(_LAYOUT.sub(" ", names)) is not None
 
 
 class _Page(HTMLParser):
@@ -63,6 +72,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
         self.chars, self.linked, self.count = [0], [0], [1]
+        # "noise" by its names, "id" for a section that only its id marks so, else empty.
+        self.marks = [""]
         self.open = [0]
         self.skipping = self.links = self.block = 0
         self.runs: list[tuple[int, int, str]] = []
@@ -70,15 +81,11 @@ class _Page(HTMLParser):
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
             node = self.open.pop()
-            tag, up = self.tags[node], self.open[-1]
+            tag = self.tags[node]
             self.ends[node] = len(self.tags)
             self.skipping -= self.count[node] < 0
             self.links -= tag == "a"
             self.block += tag not in _INLINE
-            if self.count[node] > 0:
-                self.chars[up] += self.chars[node]
-                self.linked[up] += self.linked[node]
-                self.count[up] += self.count[node] if self.count[up] > 0 and tag not in _INLINE else 0
 
     def _close_implied(self, ended: set[str], bounds: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -102,11 +109,15 @@ class _Page(HTMLParser):
             self._close_implied(*_ENDS[tag])
         if tag == "a":
             self._close_implied({"a"}, _IN_PARAGRAPH[1] | {"p"})
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        names = " ".join(v for k, v in attrs if k in ("class", "role") and v)
+        own_id = " ".join(v for k, v in attrs if k == "id" and v and tag not in _HEADINGS)
+        if tag == "form" or _is_noise(names):
+            self.marks.append("noise")
+        else:
+            self.marks.append(("id" if tag == "section" else "noise") if _is_noise(own_id) else "")
         skipped = (
             tag in _SKIPPED
             or (tag == "header" and not any(self.tags[x] in ("article", "main") for x in self.open))
-            or (tag not in _ARTICLE and bool(names) and _NOISE.search(names) is not None)
             or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         )
         self.tags.append(tag)
@@ -140,6 +151,37 @@ class _Page(HTMLParser):
         self.linked[node] += size if self.links else 0
 
 
+    def settle(self) -> None:
+        """Leave out the elements marked as noise, and add up the sizes of the others."""
+        n, tags, parents = len(self.tags), self.tags, self.parents
+        kind = "article" if "article" in tags else "main"
+        within, noise, hidden = [False] * n, [False] * n, [False] * n
+        for i in range(1, n):
+            within[i] = within[parents[i]] or tags[parents[i]] == kind
+            noise[i] = tags[i] not in _ARTICLE and (self.marks[i] == "noise" or (self.marks[i] == "id" and not within[i]))
+            hidden[i] = hidden[parents[i]] or noise[i]
+        own = [a - b for a, b in zip(self.chars, self.linked)]
+        plain, whole = sum(x for x, y in zip(own, hidden) if not y), list(own)
+        for i in range(n - 1, 0, -1):
+            whole[parents[i]] += whole[i]
+        # The longest article, unless it is a mere teaser beside the text.
+        article = max((i for i in range(n) if tags[i] == kind and not self.marks[i]), key=whole.__getitem__, default=0)
+        article = article if 2 * whole[article] >= max(plain, 1) else 0
+        for i in range(n - 1, 0, -1):
+            if noise[i]:
+                noise[i] = not (i < article < self.ends[i] if article else own[i] > whole[0] - whole[i])
+            own[parents[i]] += 0 if noise[i] else own[i]
+        for i in range(1, n):
+            if noise[i] or self.count[parents[i]] < 0:
+                self.count[i] = -1
+        for i in range(n - 1, 0, -1):
+            if self.count[i] > 0:
+                self.chars[parents[i]] += self.chars[i]
+                self.linked[parents[i]] += self.linked[i]
+                self.count[parents[i]] += self.count[i] if tags[i] not in _INLINE else 0
+        self.runs = [run for run in self.runs if self.count[run[0]] > 0]
+
+
 def _chosen(page: _Page) -> list[tuple[int, int]]:
     """The element ranges to keep: the best-scored one, and others outside it that reach its threshold."""
     n = len(page.tags)
@@ -173,6 +215,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page._close(1)
     page.ends[0] = len(page.tags)
+    page.settle()
     if not page.runs:
         return ""
     keep, blocks, at = _chosen(page), [], None

@@ -35,6 +35,21 @@ def test_main_text_drops_all_but_the_article(spark):
     assert extract_text(rows.limit(0)).count() == 0
 
 
+def test_main_text_keeps_an_article_inside_noisy_names():
+    """Made-up pages whose wrappers or headings carry words that elsewhere mark noise."""
+    body = "<h2 id='search'>Search</h2><p>The first paragraph of a long article.</p><p>Its second paragraph, longer still.</p>"
+    text = "Search\nThe first paragraph of a long article.\nIts second paragraph, longer still."
+    side = "<div class='sidebar'><p>Other pages</p></div>"
+    for opening in ("div class='has-sidebar'", "div class='page no-sidebar'", "div class='widget'", "form id='aspnetForm'"):
+        tag = opening.split()[0]
+        assert main_text(f"<body><{opening}><div>{body}</div>{side}</{tag}></body>") == text
+        assert main_text(f"<body><{opening}><article>{body}</article>{side}</{tag}></body>") == text
+    section = "<section id='discussion'><h2 id='related-work'>Related work</h2><p>What others found.</p></section>"
+    assert main_text(f"<article>{body}{section}</article>") == f"{text}\nRelated work\nWhat others found."
+    readers = "<section id='comments'>" + "<div class='comment'><p>A reader's long remark on all of this.</p></div>" * 9 + "</section>"
+    assert main_text(f"<body><div>{body}</div>{readers}</body>") == main_text(f"<article>{body}</article>{readers}") == text
+
+
 def test_line_dedup_equals_brute_force(spark):
     draw = random.Random(8)
     common = [f"common line number {i}" for i in range(12)]
