@@ -5,6 +5,7 @@ longer than a sequence fill whole sequences first.  What remains goes to a pool;
 for every sequence a subset-sum dynamic program over the pool's lengths (one bit
 per reachable fill) finds the multiset that comes closest to the capacity, and
 walking back through the program gives how many pieces of each length it takes.
+Where no subset fills the sequence, one more piece is cut to fit.
 """
 
 from __future__ import annotations
@@ -64,10 +65,13 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
 
 
 class Packer:
-    """Turns a stream of documents into sequences, keeping at most ``pool`` unplaced pieces."""
+    """Turns a stream of documents into sequences, keeping at most ``pool`` unplaced pieces.
+
+    More are kept only while all of them together don't fill a sequence.
+    """
 
     def __init__(self, capacity: int, pool: int = 4096) -> None:
-        self.capacity, self.pool, self.waiting = capacity, pool, 0
+        self.capacity, self.pool, self.waiting, self.tokens = capacity, pool, 0, 0
         self.by_length: dict[int, list[Piece]] = defaultdict(list)
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
@@ -75,19 +79,33 @@ class Packer:
             full, piece = piece.cut(self.capacity)
             yield [full]
         if piece.length:
-            self.by_length[piece.length].append(piece)
-            self.waiting += 1
-        if self.waiting > self.pool:
-            yield self._next()
+            self._keep(piece)
+        if self.waiting > self.pool and self.tokens >= self.capacity:
+            pieces = self._next()
+            room = self.capacity - sum(x.length for x in pieces)
+            if room:  # every piece left is longer than the room, or it would be in the subset
+                longest = self._take(max(self.by_length))
+                head, rest = longest.cut(room)
+                pieces.append(head)
+                self._keep(rest)
+            yield pieces
+
+    def _keep(self, piece: Piece) -> None:
+        self.by_length[piece.length].append(piece)
+        self.waiting += 1
+        self.tokens += piece.length
+
+    def _take(self, length: int) -> Piece:
+        piece = self.by_length[length].pop()
+        if not self.by_length[length]:
+            del self.by_length[length]
+        self.waiting -= 1
+        self.tokens -= length
+        return piece
 
     def _next(self) -> list[Piece]:
         chosen = fullest({k: len(v) for k, v in self.by_length.items()}, self.capacity)
-        pieces = [self.by_length[length].pop() for length, times in chosen.items() for _ in range(times)]
-        for length in chosen:
-            if not self.by_length[length]:
-                del self.by_length[length]
-        self.waiting -= len(pieces)
-        return pieces
+        return [self._take(length) for length, times in chosen.items() for _ in range(times)]
 
     def finish(self) -> Iterator[list[Piece]]:
         """Place what is left.  Where no subset fills a sequence, pieces are cut to fit.
@@ -101,7 +119,7 @@ class Packer:
                 continue
             rest = pieces + [x for own in self.by_length.values() for x in own]
             self.by_length.clear()
-            self.waiting, left, room, pieces = 0, sum(x.length for x in rest), 0, []
+            self.waiting, self.tokens, left, room, pieces = 0, 0, sum(x.length for x in rest), 0, []
             for piece in rest:
                 while piece.length:
                     if not room:

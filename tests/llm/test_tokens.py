@@ -113,3 +113,21 @@ def test_packer_keeps_a_bounded_pool():
         for _ in packer.add(Piece(i, 0, b"\0\0\0\0" * (1 + i * 37 % 99), 1 + i * 37 % 99)):
             pass
         assert packer.waiting <= 11
+
+
+def test_packer_fills_sequences_when_one_length_prevails():
+    """A third of these made-up documents have one length above half a sequence."""
+    draw, packer, sizes = random.Random(1), Packer(100, pool=20), []
+    lengths = [61 if i % 3 == 0 else draw.randint(1, 90) for i in range(3000)]
+    pieces = []
+    for i, n in enumerate(lengths):
+        for sequence in packer.add(Piece(i, 0, b"\0\0\0\0" * n, n)):
+            sizes.append(sum(x.length for x in sequence))
+            pieces += sequence
+    assert set(sizes) == {100}
+    pieces += [x for sequence in packer.finish() for x in sequence]
+    ends = dict.fromkeys(range(3000), 0)
+    for piece in sorted(pieces, key=lambda x: (x.doc, x.start)):
+        assert piece.start == ends[piece.doc]
+        ends[piece.doc] += piece.length
+    assert list(ends.values()) == lengths
