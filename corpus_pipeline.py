@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.line_dedup import drop_boilerplate
-from gradewise.llm.mixing import mix_sources
+from gradewise.llm.mixing import mix_sources, word_count
 from gradewise.llm.ngram_join import similar_documents
 from gradewise.llm.packing import pack_documents
 from gradewise.llm.quality import grade_documents, train_quality_model
@@ -28,8 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that stand on many sources; a document that loses every line goes."""
-    return drop_boilerplate(docs).where("n_removed = 0 or n_removed < n_lines").select(docs.columns)
+    """Remove lines that stand on many sources; a document left with blank lines only goes."""
+    return drop_boilerplate(docs).where((F.col("n_removed") == 0) | (word_count("text") > 0)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.llm.mixing import word_count
 from gradewise.llm.stored import stored
 
 
@@ -42,16 +41,15 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, margin: float = 0.2) ->
 def drop_boilerplate(
     docs: DataFrame,
     min_sites: int = 10,
-    min_words: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
 ) -> DataFrame:
     """Remove lines that stand on ``min_sites`` sites or more, but keep each one's first occurrence.
 
-    Lines are compared without outer white space.  Lines of fewer than
-    ``min_words`` words are left alone.  The first occurrence is the one in the
-    smallest id, so a document copied to many sites survives once.  Returns
+    Lines are compared without outer white space, and blank lines are left
+    alone.  The first occurrence is the one in the smallest id, so a document
+    copied to many sites survives once.  Returns
     ``docs`` with the remaining text and the columns ``n_lines`` and
     ``n_removed`` (columns of these names are replaced).  A null text stays null
     with 0 lines.  Repeated rows keep the same lines.
@@ -60,7 +58,7 @@ def drop_boilerplate(
     pieces = F.split(text, "\n")
     lines = (
         docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(site_col).alias("site"), F.posexplode(pieces))
-        .where(word_count("col") >= min_words)
+        .where(F.col("col").rlike(r"[^\x20\x09-\x0D]"))
         .select("id", "key", "site", "pos", F.xxhash64(F.trim("col")).alias("line"))
         .withColumn("place", F.struct("id", "key", "pos"))
     )

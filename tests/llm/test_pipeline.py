@@ -20,6 +20,14 @@ def test_stages_take_effect(spark, tables_small):
     assert packed.select("doc_id").distinct().count() == single.count()
 
 
+def test_documents_of_common_lines_only_are_dropped(spark):
+    """Made-up documents on twelve sites, every second one without text of its own."""
+    rows = [(i, "Read more\n\nSign in" + f"\nown text {i}" * (i % 2), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_common_lines(spark, docs, "").collect()}
+    assert got == {0: ["Read", "more", "Sign", "in"]} | {i: ["own", "text", str(i)] for i in range(1, 12, 2)}
+
+
 def test_page_addresses(spark, tables_medium):
     """Hosts that name what is unwanted are blocked, others are not."""
     got = queries.url_verdicts(spark, tables_medium).where("rule is null").collect()

@@ -62,7 +62,7 @@ def test_line_dedup_equals_brute_force(spark):
     sites, first = {}, {}
     for i, text, source, *_ in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
         for pos, line in enumerate((text or "").split("\n")):
-            if len(words(line)) >= 3:
+            if words(line):
                 sites.setdefault(line.strip(" "), set()).update([source] if source else [])
                 first.setdefault(line.strip(" "), (i, pos))
     gone = lambda i, pos, line: len(sites.get(line.strip(" "), ())) >= 10 and first[line.strip(" ")] != (i, pos)
@@ -73,6 +73,7 @@ def test_line_dedup_equals_brute_force(spark):
     got = drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
     assert len(got) == len(rows) and {r.doc_id: r.text for r in got} == want
     assert sum(r.n_removed for r in got) > 50
+    assert sum("Short one" in (r.text or "").split("\n") for r in got) == 1
     assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
 
 
