@@ -20,6 +20,9 @@ from gradewise.llm.stored import stored
 from gradewise.llm.token_ids import WordEncoder
 from gradewise.sources import read_table
 
+# Documents without id are numbered from here on, after all others.
+_NO_ID = 1 << 62
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality model accepts as good."""
@@ -33,10 +36,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of repeated rows."""
-    groups = similar_documents(docs, width=5, percent=80)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one row of each id.
+
+    Of rows that share an id, the one with the smallest values stays.  A document
+    without id is known by its text, and goes if a copy of it has an id.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit(_NO_ID - 1)).bitwiseOR(F.lit(_NO_ID))
+    keyed = docs.withColumn("#key", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = similar_documents(keyed, id_col="#key", width=5, percent=80)
+    others = groups.where("component_id < `#key`").select("#key").distinct()
+    single = keyed.join(others, "#key", "left_anti").groupBy("#key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

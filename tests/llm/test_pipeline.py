@@ -28,6 +28,16 @@ def test_documents_of_common_lines_only_are_dropped(spark):
     assert got == {0: ["Read", "more", "Sign", "in"]} | {i: ["own", "text", str(i)] for i in range(1, 12, 2)}
 
 
+def test_repeated_rows_and_copies_without_id_are_kept_once(spark):
+    """Made-up documents, some repeated with the same id and some without any."""
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (None, three + " more"), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(got) == 4 and {(1, one), (2, two), (3, "")} <= set(got)
+    assert [i for i, text in got if text.startswith("c0 ")] == [None]
+
+
 def test_page_addresses(spark, tables_medium):
     """Hosts that name what is unwanted are blocked, others are not."""
     got = queries.url_verdicts(spark, tables_medium).where("rule is null").collect()
