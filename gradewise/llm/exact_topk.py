@@ -36,8 +36,14 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def best_scores(queries: np.ndarray, candidates: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per query, the positions and scores of its ``k`` best candidates, ties to the earlier one."""
+def best_scores(
+    queries: np.ndarray, candidates: np.ndarray, k: int, barred: np.ndarray | None = None
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the positions and scores of its ``k`` best candidates, ties to the earlier one.
+
+    ``barred`` gives for each query the first and the end of a range of candidates to leave out.
+    """
+    barred = np.zeros((len(queries), 2), np.int64) if barred is None else barred
     postings = [np.flatnonzero(candidates[:, t]) for t in range(candidates.shape[1])]
     found = []
     for first in range(0, len(queries), _BATCH):
@@ -53,14 +59,15 @@ def best_scores(queries: np.ndarray, candidates: np.ndarray, k: int) -> list[tup
                     scores[rows] += block
                 else:
                     scores[np.arange(len(candidates))[rows][:, None], columns] += block
-        for own in np.ascontiguousarray(scores.T):
+        for (start, end), own in zip(barred[first : first + _BATCH], scores.T):
+            own = np.concatenate([own[:start], own[end:]])
             if len(own) > k:
                 least = np.partition(own, len(own) - k)[len(own) - k]
                 above = np.flatnonzero(own > least)
                 top = np.concatenate([above, np.flatnonzero(own == least)[: k - len(above)]])
             else:
                 top = np.arange(len(own))
-            found.append((top, own[top]))
+            found.append((np.where(top < start, top, top + end - start), own[top]))
     return found
 
 
@@ -72,11 +79,10 @@ def _search(k: int, scale: int, width: int) -> Callable[[pa.Table], pa.Table]:
         order = np.argsort(ids, kind="stable")
         order = order[~asks[order]]
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        # One more than k, since a query may meet its own row.
-        for query, (top, scores) in zip(ids[asks], best_scores(weights[asks], weights[order], k + 1)):
-            found = ids[order][top]
-            other = found != query
-            out.append((np.full(other.sum(), query), found[other], scores[other]))
+        known, queries = ids[order], ids[asks]
+        same = np.stack([np.searchsorted(known, queries, side) for side in ("left", "right")], axis=1)
+        for query, (top, scores) in zip(queries, best_scores(weights[asks], weights[order], k, same)):
+            out.append((np.full(len(top), query), known[top], scores))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table([pa.array(x, pa.int64()) for x in columns], names=["query_id", "candidate_id", "score"])
 
@@ -99,7 +105,9 @@ def exact_top_k(
     ``(query_id, rank, <id_col>, score)`` with ranks from 1 and ties to the
     smaller id; fewer than ``k`` rows where there are fewer candidates.  Rows
     without id, and vectors that are null, empty or hold a null or non-finite
-    component, take no part.  Shorter vectors count as padded with zeros.
+    component, take no part.  Shorter vectors count as padded with zeros.  Rows
+    with the query's own id are no neighbours of it, and an id that several rows
+    ask for is searched once, with the smallest of their vectors.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
@@ -109,10 +117,11 @@ def exact_top_k(
     blocks, query_blocks = max(1, -(-n // size)), max(1, -(-asking // size))
     part = lambda count: F.pmod(F.xxhash64("id", "vector"), F.lit(count))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    queries = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     cells = rows.select(
         part(blocks).alias("c"), every(query_blocks).alias("q"), "id", "vector", F.lit(False).alias("asks")
     ).unionByName(
-        rows.where("asks").select(every(blocks).alias("c"), part(query_blocks).alias("q"), "id", "vector", "asks")
+        queries.select(every(blocks).alias("c"), part(query_blocks).alias("q"), "id", "vector", F.lit(True).alias("asks"))
     )
     found = cells.groupBy("c", "q").applyInArrow(
         _search(k, scale, width or 1), "query_id long, candidate_id long, score long"

@@ -70,6 +70,12 @@ def test_top_k_equals_a_full_sort(spark, made_up_vectors):
     assert {tuple(r) for r in got} == want
 
 
+def test_repeated_ids_take_no_places_of_neighbours(spark):
+    rows = [(0, [9.0], 1, "")] * 5 + [(i, [float(i)], 1, "") for i in range(1, 5)]
+    got = exact_top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(0, 1, 4), (0, 2, 3), (0, 3, 2)]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5], 1, ""), (1, [-1.0], 1, ""), (None, [1.0], 1, "")], SCHEMA)
     assert [tuple(r) for r in exact_top_k(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, -65536)]
