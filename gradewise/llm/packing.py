@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.llm.token_ids import WordEncoder
+from gradewise.llm.token_ids import encoder_of, share_tokenizer
 
 _ROWS = 500
 
@@ -29,7 +29,7 @@ class Piece(NamedTuple):
 
     doc: int | None
     start: int
-    ids: bytes
+    ids: memoryview
     doc_tokens: int
 
     @property
@@ -37,6 +37,7 @@ class Piece(NamedTuple):
         return len(self.ids) // 4
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
+        """Both parts look at the same ids; nothing is copied."""
         return self._replace(ids=self.ids[: 4 * length]), self._replace(start=self.start + length, ids=self.ids[4 * length :])
 
 
@@ -79,7 +80,7 @@ class Packer:
             full, piece = piece.cut(self.capacity)
             yield [full]
         if piece.length:
-            self._keep(piece)
+            self._keep(piece._replace(ids=memoryview(bytes(piece.ids))))  # the rest of a long document may go
         if self.waiting > self.pool and self.tokens >= self.capacity:
             pieces = self._next()
             room = self.capacity - sum(x.length for x in pieces)
@@ -134,14 +135,14 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame,
-    encoder: WordEncoder,
+    tokenizer: str,
     end: int,
     capacity: int = 4096,
     pool: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Encode every text, append the id ``end``, and pack all ids into sequences of at most ``capacity``.
+    """Encode every text with a tokenizer file, append the id ``end``, and pack all ids into sequences of at most ``capacity``.
 
     Returns one row per piece: the document's id, ``start`` (its ids before the
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
@@ -149,7 +150,7 @@ def pack_documents(
     (position in the sequence, without gaps).  A null text counts as empty and
     gives one id; repeated rows are packed as often as they occur.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, number = Packer(capacity, pool), TaskContext.get().partitionId() << 33
@@ -170,10 +171,14 @@ def pack_documents(
         names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
+            encoded = encoder_of(shared).encode(batch["text"], end)
             for first in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(first, _ROWS)
-                encoded = zip(rows["id"].to_pylist(), shared.value.encode(rows["text"].to_pylist(), end))
-                yield table(s for doc, ids in encoded for s in packer.add(Piece(doc, 0, ids, len(ids) // 4)))
+                yield table(
+                    sequence
+                    for doc, ids in zip(rows["id"].to_pylist(), encoded)
+                    for sequence in packer.add(Piece(doc, 0, memoryview(ids.tobytes()), len(ids)))
+                )
         yield table(packer.finish())
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -16,7 +16,6 @@ from gradewise.llm.packing import pack_documents
 from gradewise.llm.pivot_dedup import near_duplicate_vectors
 from gradewise.llm.quality import grade_documents, train_quality_model
 from gradewise.llm.token_files import read_token_files, write_token_files
-from gradewise.llm.token_ids import WordEncoder
 from gradewise.llm.url_filter import judge_urls, labelled_urls, train_url_model
 from gradewise.session import new_path
 from gradewise.sources import read_table
@@ -83,9 +82,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and give each one's place and checksum."""
-    encoder = WordEncoder.from_file(tokenizer_file("byte_bpe_50k.json"))
     docs = read_table(spark, folder, "documents")
-    manifest = write_token_files(docs, new_path(spark, "token-ids"), encoder, END_OF_TEXT)
+    manifest = write_token_files(docs, new_path(spark, "token-ids"), tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)
     return read_token_files(manifest).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -99,8 +97,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of at most 4,096 ids."""
-    encoder = WordEncoder.from_file(tokenizer_file("word_bpe_49k.json"))
-    pieces = pack_documents(read_table(spark, folder, "documents"), encoder, END_OF_TEXT)
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

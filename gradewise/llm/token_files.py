@@ -1,10 +1,10 @@
 """Token-id files for training: flat unsigned integers with 64-bit document offsets.
 
 Documents are laid out in id order.  Each partition writes two files on shared
-storage: ``*.ids``, its token ids as little-endian unsigned 32-bit integers one
-after another, and ``*.docs``, two signed 64-bit integers per document (its id and
+storage: ``*.ids``, its token ids one after another as little-endian unsigned
+integers of 16 bits (of 32 where the vocabulary needs them), and ``*.docs``, two signed 64-bit integers per document (its id and
 the number of ids in the file up to its end).  The manifest names the files of
-each partition; where a partition begins among all ids follows from a running sum
+each partition and the bytes of an id; where a partition begins among all ids follows from a running sum
 over the partitions.
 """
 
@@ -21,23 +21,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.stored import stored
-from gradewise.llm.token_ids import WordEncoder
+from gradewise.llm.token_ids import encoder_of, share_tokenizer
 
 NO_ID = -(2**63)
 _ROWS = 500
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: WordEncoder, end: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, folder: str, tokenizer: str, end: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Encode every text, append the id ``end`` to each, and write the files into ``folder``.
+    """Encode every text with a tokenizer file, append the id ``end`` to each, and write the files into ``folder``.
 
-    Returns the manifest ``(part, path, n_docs, n_tokens, first_token)``, also
+    Returns the manifest ``(part, path, id_bytes, n_docs, n_tokens, first_token)``, also
     kept as a table.  A null text counts as empty; documents without id come
     first; repeated rows are all written.  A task that runs again writes files
     of its own, and only those of the run that succeeded are in the manifest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
     folder = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,21 +46,23 @@ def write_token_files(
         storage, local = fs.FileSystem.from_uri(path)
         storage.create_dir(local.rpartition("/")[0], recursive=True)
         n_docs = n_tokens = 0
+        encoder = encoder_of(shared)
+        width = max(encoder.id_bytes, 2 if end < 1 << 16 else 4)
         with storage.open_output_stream(f"{local}.ids") as ids, storage.open_output_stream(f"{local}.docs") as index:
             for batch in batches:
-                for first in range(0, batch.num_rows, _ROWS):
-                    rows = batch.slice(first, _ROWS)
-                    encoded = shared.value.encode(rows["text"].to_pylist(), end)
-                    ends = n_tokens + np.cumsum([len(x) // 4 for x in encoded])
-                    ids.write(b"".join(encoded))
-                    index.write(np.column_stack([rows["id"].fill_null(NO_ID).to_numpy(), ends]).astype("<i8").tobytes())
-                    n_docs, n_tokens = n_docs + len(encoded), int(ends[-1])
+                entries = []
+                for doc, own in zip(batch["id"].fill_null(NO_ID).to_pylist(), encoder.encode(batch["text"], end)):
+                    ids.write(own.astype(f"<u{width}").tobytes())
+                    n_tokens += len(own)
+                    entries.append((doc, n_tokens))
+                index.write(np.array(entries, "<i8").tobytes())
+                n_docs += len(entries)
         if n_docs:
-            yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_docs": n_docs, "n_tokens": n_tokens}])
+            yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "id_bytes": width, "n_docs": n_docs, "n_tokens": n_tokens}])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
-    written = stored(ordered.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"), "token-files")
+    written = stored(ordered.mapInArrow(write, "part long, path string, id_bytes long, n_docs long, n_tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return written.withColumn("first_token", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -76,7 +78,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while len(block := index.read_buffer(16 * _ROWS)):
                     doc_ids, ends = np.frombuffer(block, "<i8").reshape(-1, 2).T
                     offsets = np.concatenate([[start], ends])
-                    tokens = ids.read_buffer(4 * int(offsets[-1] - start)).to_pybytes()
+                    width = part["id_bytes"]
+                    tokens = np.frombuffer(ids.read_buffer(width * int(offsets[-1] - start)), f"<u{width}").astype("<u4").tobytes()
                     cuts = 4 * (offsets - start)
                     yield pa.RecordBatch.from_pydict(
                         {
@@ -89,10 +92,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_token_files(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Every document in the files of a manifest: its id, ``start`` among all ids, and its ``ids`` as stored.
+    """Every document in the files of a manifest: its id, ``start`` among all ids, and its ``ids``.
 
+    ``ids`` are little-endian unsigned 32-bit integers, whatever the files hold.
     Files on a local or mounted file system are memory-mapped.  Several files are
     read at once, each by one task.
     """
-    parts = manifest.select("path", "first_token").repartition(max(1, manifest.count()), "path")
+    parts = manifest.select("path", "id_bytes", "first_token").repartition(max(1, manifest.count()), "path")
     return parts.mapInArrow(_read, "id long, start long, ids binary").withColumnRenamed("id", id_col)

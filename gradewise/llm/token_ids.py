@@ -1,61 +1,141 @@
-"""Token ids of whole texts from a ``tokenizers`` file, looked up word by word."""
+"""Token ids of whole texts from a ``tokenizers`` file, looked up word by word.
+
+Texts are cut into words by Arrow, so that Python touches each distinct word of a
+block of texts once; the ids of a text are then gathered from those of its words.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from itertools import filterfalse
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# White space as Unicode defines it, which is what tokenizers split at, and letters that surely are letters.
+# White space as Unicode defines it, which is what tokenizers split at.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PIECES = re.compile(
-    f" ?[{_LETTER}]+(?![^{_SPACE}.,])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+# A text is cut before every space and line break.  That is no border of tokens
+# inside a run of three such characters or at the end of one, and the mark that
+# stands for the cuts must not occur.
+_CUT = "\x1f"
+_UNCUT = f"{_CUT}|[{_SPACE}][ \n](?:[{_SPACE}]|$)"
+# What most words look like: letters, perhaps after a space or line break, perhaps with a mark at the end.
+_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+_BLOCK = 16 << 20
 
 
 class WordEncoder:
-    """Encodes texts and remembers the ids of every word met, as little-endian unsigned 32-bit integers.
+    """Encodes texts and remembers the ids of the words it met, as little-endian unsigned 32-bit integers.
 
     For byte-pair tokenizers that split a text at white space (a word may keep
     the one space before it): there, ids of a text are the ids of its words in
-    order.  Send it to tasks as a broadcast, which a Python worker keeps
-    between tasks, so that words stay known.
+    order.  At most ``max_words`` words are kept; then the older half goes.
     """
 
     def __init__(self, definition: str, max_words: int = 1_000_000) -> None:
-        self.definition, self.max_words = definition, max_words
-        self._known: dict[str, bytes] = {}
-        self._tokenizer: Tokenizer | None = None
-        self._special: list[str] = []
+        self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = {mark: self._whole(mark) for mark in ("", "\n", ".", ",")}
+        self.known: dict[str, bytes] = {}
+        self._learn_letters()
+
+    @property
+    def id_bytes(self) -> int:
+        """How many bytes (2 or 4) every id of this vocabulary fits in."""
+        return 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn_letters(self) -> None:
+        """How the byte-pair model spells each letter, so that plain words go to it directly.
+
+        Only letters with which that gives the tokenizer's own ids are kept.
+        """
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-    @classmethod
-    def from_file(cls, path: str) -> WordEncoder:
-        with open(path, encoding="utf-8") as file:
-            return cls(file.read())
+        letters = [chr(x) for x in range(0x250) if _WORD.fullmatch(chr(x))]
+        self.letters = {ord(x): spelled(x) for x in letters}
+        self.space = spelled(" a").removesuffix(spelled("a"))
+        for x in letters:
+            if any(self._plain(lead, word) != self._whole(lead + word) for lead in ("", " ") for word in (x, f"a{x}b", x + x)):
+                del self.letters[ord(x)]
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}, "_tokenizer": None}
+    def _plain(self, lead: str, letters: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize((self.space if lead == " " else "") + letters.translate(self.letters))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
 
-    def encode(self, texts: Sequence[str | None], end: int | None = None) -> list[bytes]:
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word; those of new words are learnt."""
+        if len(self.known) + len(words) > self.max_words:
+            self.known = dict(list(self.known.items())[len(self.known) // 2 :])
+        known, letters, marks = self.known, set(map(chr, self.letters)), self.marks
+        ids, others = list(map(known.get, words)), []
+        for place, (word, own) in enumerate(zip(words, ids)):
+            if own is None:
+                found = _WORD.fullmatch(word)
+                if found and letters.issuperset(found[2]):
+                    lead, stem, mark = found.groups()
+                    if lead == "\n":
+                        own = marks[lead] + (known.get(stem) or self._plain("", stem)) + marks[mark]
+                    else:
+                        own = (known.get(lead + stem) or self._plain(lead, stem)) + marks[mark]
+                    ids[place] = known[word] = own
+                else:
+                    others.append(place)
+        for place, encoding in zip(others, self.tokenizer.encode_batch_fast([words[x] for x in others], add_special_tokens=False)):
+            ids[place] = known[words[place]] = np.array(encoding.ids, "<u4").tobytes()
+        return ids
+
+    def _encode_block(self, texts: pa.LargeStringArray, end: int | None) -> Iterator[np.ndarray]:
+        whole = pc.match_substring_regex(texts, _UNCUT)
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{_CUT} "), "\n", f"{_CUT}\n")
+        pieces = pc.split_pattern(pc.if_else(whole, "", cut), _CUT)
+        words = pieces.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        starts, pool = np.cumsum(lengths, dtype=np.int32) - lengths, np.frombuffer(b"".join(ids), "<u4")
+        places = words.indices.to_numpy()
+        length, bounds = lengths[places], pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        before = np.concatenate([np.zeros(1, np.int32), np.cumsum(length, dtype=np.int32)])
+        out = pool[np.repeat(starts[places] - before[:-1], length) + np.arange(before[-1], dtype=np.int32)]
+        last = np.array([] if end is None else [end], "<u4")
+        whole = whole.to_numpy(zero_copy_only=False)
+        for row, (first, stop) in enumerate(zip(before[bounds[:-1]], before[bounds[1:]])):
+            own = out[first:stop]
+            if whole[row]:
+                own = np.frombuffer(self._whole(texts[row].as_py()), "<u4")
+            yield np.concatenate([own, last])
+
+    def encode(self, texts: pa.Array, end: int | None = None) -> Iterator[np.ndarray]:
         """The ids of each text (null: none), each followed by the id ``end`` if given."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._special = [x.content for x in self._tokenizer.get_added_tokens_decoder().values()]
-        if len(self._known) > self.max_words:
-            self._known.clear()
-        # White space before a special token's name is split differently, so such a text is looked up as a whole.
-        pieces = [
-            [text] if any(x in text for x in self._special) else _PIECES.findall(text) for text in (x or "" for x in texts)
-        ]
-        new = set()
-        for own in pieces:
-            new.update(filterfalse(self._known.__contains__, own))
-        new = list(new)
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(encoding.ids, "<u4").tobytes()
-        last = b"" if end is None else end.to_bytes(4, "little")
-        return [b"".join(map(self._known.__getitem__, own)) + last for own in pieces]
+        texts = texts.cast(pa.large_string()).fill_null("")
+        sizes, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
+        while first < len(texts):
+            done = sizes[first - 1] if first else 0
+            stop = max(first + 1, int(np.searchsorted(sizes, done + _BLOCK, "right")))
+            yield from self._encode_block(texts.slice(first, stop - first), end)
+            first = stop
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Send a tokenizer file of this machine to all tasks, which turn it into an encoder by :func:`encoder_of`."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast({"definition": file.read()})
+
+
+def encoder_of(shared: Broadcast) -> WordEncoder:
+    """The encoder of this Python worker, which keeps it between tasks, so that words stay known."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = WordEncoder(shared.value["definition"])
+    return shared.value["encoder"]

@@ -1,8 +1,10 @@
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,13 +20,17 @@ SCHEMA = "doc_id long, text string, start string, part int"
 ODD = [None, "", " ", "a", "\n\n a  b\t c \n", "It's, don't. we'll!", "éa .́ x", "x y  z", "<|endoftext|> hi", "a  <|endoftext|>"]
 
 
-def encoder(name: str) -> WordEncoder:
-    return WordEncoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+def file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode(encoder: WordEncoder, text: str | None, end: int | None = None) -> list[int]:
+    return next(encoder.encode(pa.array([text], pa.string()), end)).tolist()
 
 
 @pytest.fixture(scope="module")
 def tokenizers() -> dict[str, tuple[WordEncoder, Tokenizer]]:
-    return {x: (encoder(x), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], x))) for x in FILES}
+    return {x: (WordEncoder(open(file(x), encoding="utf-8").read()), Tokenizer.from_file(file(x))) for x in FILES}
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -33,7 +39,7 @@ def tokenizers() -> dict[str, tuple[WordEncoder, Tokenizer]]:
 def test_word_by_word_equals_whole_text(tokenizers, name, text):
     words, whole = tokenizers[name]
     ids = whole.encode(text, add_special_tokens=False).ids
-    assert words.encode([text], 2) == [np.array([*ids, 2], "<u4").tobytes()]
+    assert encode(words, text, 2) == [*ids, 2]
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -41,7 +47,25 @@ def test_odd_texts_equal_whole_text(tokenizers, name):
     words, whole = tokenizers[name]
     for text in ODD:
         ids = whole.encode(text or "", add_special_tokens=False).ids
-        assert words.encode([text]) == [np.array(ids, "<u4").tobytes()]
+        assert encode(words, text) == ids
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_forgotten_words_are_learnt_again(tokenizers, name):
+    """Made-up words, more than the encoder may keep; each block still gets its own ids."""
+    small = WordEncoder(open(file(name), encoding="utf-8").read(), max_words=50)
+    texts = [" ".join(f"wörd{'abc'[i % 3] * (i % 7)}, x{i}\nEnd." for i in range(k, k + 40)) for k in range(0, 400, 20)]
+    got = [encode(small, text) for text in texts]
+    assert got == [tokenizers[name][1].encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_very_long_text_is_packed_in_proportion(tokenizers):
+    """Twenty million ids in one text: every cut must leave the rest where it is."""
+    packer, ids = Packer(4096), memoryview(bytes(80_000_000))
+    started = time.monotonic()
+    sizes = [sum(x.length for x in sequence) for sequence in packer.add(Piece(1, 0, ids, 20_000_000))]
+    sizes += [sum(x.length for x in sequence) for sequence in packer.finish()]
+    assert sum(sizes) == 20_000_000 and time.monotonic() - started < 5
 
 
 def documents() -> list[tuple]:
@@ -53,7 +77,7 @@ def documents() -> list[tuple]:
 
 def test_token_files_round_trip(spark, scratch, tokenizers):
     rows = documents()
-    manifest = write_token_files(spark.createDataFrame(rows, SCHEMA), f"file://{scratch}/ids", encoder(FILES[0]), 2)
+    manifest = write_token_files(spark.createDataFrame(rows, SCHEMA), f"file://{scratch}/ids", file(FILES[0]), 2)
     got = {r.doc_id: r for r in read_token_files(manifest).collect()}
     start = 0
     for doc_id, text, *_ in sorted(rows):
@@ -62,15 +86,15 @@ def test_token_files_round_trip(spark, scratch, tokenizers):
         start += len(ids)
     assert len(got) == len(rows)
     odd = spark.createDataFrame([(None, "a", "", 1), (3, "b", "", 1), (3, "b", "", 1)], SCHEMA)
-    back = read_token_files(write_token_files(odd, f"file://{scratch}/odd", encoder(FILES[0]), 2)).collect()
+    back = read_token_files(write_token_files(odd, f"file://{scratch}/odd", file(FILES[0]), 2)).collect()
     assert sorted((r.doc_id or 0, r.start) for r in back) == [(0, 0), (3, 2), (3, 4)]
-    none = write_token_files(spark.createDataFrame([], SCHEMA), f"file://{scratch}/none", encoder(FILES[0]), 2)
+    none = write_token_files(spark.createDataFrame([], SCHEMA), f"file://{scratch}/none", file(FILES[0]), 2)
     assert read_token_files(none).count() == 0
 
 
 def test_packing_places_every_id_once(spark, tokenizers):
     rows = documents()
-    got = pack_documents(spark.createDataFrame(rows, SCHEMA), encoder(FILES[1]), 2, capacity=512, pool=40).collect()
+    got = pack_documents(spark.createDataFrame(rows, SCHEMA), file(FILES[1]), 2, capacity=512, pool=40).collect()
     pieces, sequences = {}, {}
     for r in got:
         assert r.length * 4 == len(r.ids) > 0
@@ -90,7 +114,7 @@ def test_packing_places_every_id_once(spark, tokenizers):
         lengths.append(sum(n for _, n in own))
     padded = sum(512 for n in lengths if n & (n - 1))
     assert max(lengths) <= 512 and padded - sum(n for n in lengths if n & (n - 1)) <= 0.01 * sum(lengths)
-    assert pack_documents(spark.createDataFrame([], SCHEMA), encoder(FILES[1]), 2).count() == 0
+    assert pack_documents(spark.createDataFrame([], SCHEMA), file(FILES[1]), 2).count() == 0
 
 
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=12), st.integers(30, 60))
@@ -110,7 +134,7 @@ def test_fullest_is_the_best_subset(lengths, capacity):
 def test_packer_keeps_a_bounded_pool():
     packer = Packer(100, pool=10)
     for i in range(500):
-        for _ in packer.add(Piece(i, 0, b"\0\0\0\0" * (1 + i * 37 % 99), 1 + i * 37 % 99)):
+        for _ in packer.add(Piece(i, 0, memoryview(bytes(4 * (1 + i * 37 % 99))), 1 + i * 37 % 99)):
             pass
         assert packer.waiting <= 11
 
@@ -121,7 +145,7 @@ def test_packer_fills_sequences_when_one_length_prevails():
     lengths = [61 if i % 3 == 0 else draw.randint(1, 90) for i in range(3000)]
     pieces = []
     for i, n in enumerate(lengths):
-        for sequence in packer.add(Piece(i, 0, b"\0\0\0\0" * n, n)):
+        for sequence in packer.add(Piece(i, 0, memoryview(bytes(4 * n)), n)):
             sizes.append(sum(x.length for x in sequence))
             pieces += sequence
     assert set(sizes) == {100}
