@@ -17,7 +17,6 @@ from gradewise.llm.packing import pack_documents
 from gradewise.llm.quality import grade_documents, train_quality_model
 from gradewise.llm.queries import END_OF_TEXT, document_ratings, tokenizer_file
 from gradewise.llm.stored import stored
-from gradewise.llm.token_ids import WordEncoder
 from gradewise.sources import read_table
 
 # Documents without id are numbered from here on, after all others.
@@ -64,7 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in training sequences of at most 4,096 ids."""
-    return pack_documents(docs, WordEncoder.from_file(tokenizer_file("word_bpe_49k.json")), END_OF_TEXT)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
 
 
 STAGES = [
