@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.exact_topk import exact_top_k
+from gradewise.llm.genetic_packing import pack_whole_documents
 from gradewise.llm.html_text import extract_text
 from gradewise.llm.line_dedup import drop_boilerplate
 from gradewise.llm.mixing import mix_sources
@@ -106,3 +107,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
     return exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in as few sequences of at most 2,048 ids as possible; only longer ones are cut."""
+    docs = read_table(spark, folder, "documents")
+    pieces = pack_whole_documents(docs, tokenizer_file("byte_bpe_50k.json"), end=0)
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
