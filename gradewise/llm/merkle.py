@@ -116,7 +116,7 @@ def merkle_manifest(
     received: Mapping[str, str] | None = None,
     tree_col: str = "lang",
     id_col: str = "doc_id",
-    block_levels: int = 5,
+    block_levels: int = 4,
 ) -> DataFrame:
     """Digest every document, and check the documents as received against the root.
 
