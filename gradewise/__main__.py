@@ -24,7 +24,7 @@ from gradewise.operators.metrics import evaluate
 from gradewise.operators.model import load_model, predict
 from gradewise.operators.prepare import normalize_headers
 from gradewise.plans import jobs
-from gradewise.sources.delimited import read_samples, storage_reader_options
+from gradewise.sources.delimited import read_samples, use_storage
 
 
 def _read(spark: SparkSession, args) -> DataFrame:
@@ -36,8 +36,7 @@ def _read(spark: SparkSession, args) -> DataFrame:
 def _prepare(spark: SparkSession, args) -> None:
     """Apply storage credentials to the whole run, and give a local run a checkpoint folder."""
     given = {"access_key": args.access_key, "secret_key": args.secret_key, "endpoint": args.endpoint}
-    for name, value in storage_reader_options({k: v for k, v in given.items() if v}).items():
-        spark.sparkContext._jsc.hadoopConfiguration().set(name, value)
+    use_storage(spark, {k: v for k, v in given.items() if v})
     known = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not known and spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gradewise-"))

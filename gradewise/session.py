@@ -26,6 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def new_path(spark: SparkSession, name: str) -> str:
-    """A path under :func:`shared_dir` that no earlier run has used."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """A path in ``folder``, else in :func:`shared_dir`, that no earlier run has used."""
+    return f"{folder or shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -33,6 +33,12 @@ def storage_reader_options(storage_options: Mapping[str, str] | None) -> dict[st
     return out
 
 
+def use_storage(spark: SparkSession, storage_options: Mapping[str, str] | None) -> None:
+    """Apply storage settings to the whole session, for model paths as well as data."""
+    for name, value in storage_reader_options(storage_options).items():
+        spark.sparkContext._jsc.hadoopConfiguration().set(name, value)
+
+
 def read_samples(
     spark: SparkSession,
     path: str | list[str],

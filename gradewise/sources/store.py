@@ -40,6 +40,11 @@ def normalized_path(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "^file:/+", "file:/"), "(?<=[^:/])/{2,}", "/")
 
 
+def literal(uri: str) -> str:
+    """Escape the characters by which one path can stand for several files."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", uri)
+
+
 def _scanned_path() -> Column:
     """The path a line was read from, with the scan's percent-escapes undone (a plus sign is itself)."""
     return normalized_path(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
@@ -66,7 +71,7 @@ def read_line_table(
         raise ValueError(f"catalogue URIs must name their filesystem (file:, s3a:, hdfs:, ...); got {bare[:3]}")
     reader = spark.read.options(**storage_reader_options(storage_options))
     try:
-        text = reader.text(uris)
+        text = reader.text([literal(uri) for uri in uris])
     except Exception as exc:
         log.error("could not read %d catalogued file(s), first %s: %s", len(uris), uris[:3], exc)
         raise

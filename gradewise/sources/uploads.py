@@ -264,8 +264,19 @@ def parsed_samples(
     differ between files.  A feature field that is not written as a number
     is null; the label is its whole number, else null.
     """
-    hdr = accepted_headers(files, lines, roles, label or LABEL, sep)
-    body = data_lines(lines, hdr, sep, **join_kw)
+    return typed_lines(lines, accepted_headers(files, lines, roles, label or LABEL, sep), label, features, sep, **join_kw)
+
+
+def typed_lines(
+    lines: DataFrame,
+    accepted: DataFrame,
+    label: str | None = LABEL,
+    features: Sequence[str] = EXPECTED_FEATURES,
+    sep: str = ";",
+    **join_kw,
+) -> DataFrame:
+    """The same for files whose headers ``(file_id, role, names)`` are known already."""
+    body = data_lines(lines, accepted, sep, **join_kw)
 
     def field(name: str) -> Column:
         return F.get(F.col("fields"), F.array_position("names", F.lit(name)).cast("int") - 1)

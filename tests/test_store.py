@@ -70,3 +70,16 @@ def test_files_without_an_entry_are_named(spark, scratch):
         fh.write("x\n")
     with pytest.raises(ValueError, match="inner.csv"):
         read_line_table(spark, spark.createDataFrame([(1, f"file://{scratch}")], "file_id bigint, uri string"))
+
+
+def test_names_that_look_like_patterns_read_their_own_file(spark, scratch):
+    names = ["a[1].csv", "a1.csv", "b{x,y}.csv", "bx.csv", "c*.csv", "cc.csv", "d?.csv", "dd.csv", "e^1.csv"]
+    for i, name in enumerate(names):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.writelines(f"{name} {k}\n" for k in range(i + 1))
+    catalogue = spark.createDataFrame([(i, f"file://{scratch}/{x}") for i, x in enumerate(names)], "file_id bigint, uri string")
+    got = {(r.file_id, r.line_no): r.line for r in read_line_table(spark, catalogue).collect()}
+    assert got == {(i, k + 1): f"{x} {k}" for i, x in enumerate(names) for k in range(i + 1)}
+    lost = spark.createDataFrame([(1, f"file://{scratch}/a1.csv"), (2, f"file://{scratch}/gone[1].csv")], "file_id bigint, uri string")
+    with pytest.raises(Exception, match="gone"):
+        read_line_table(spark, lost)
