@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.splits import HOLDOUT, TRAIN, keyed_side, random_side
 from gradewise.operators import model as M
+from gradewise.operators.history import known_before
 from gradewise.operators.metrics import evaluate, majority_scores
 from gradewise.operators.prepare import apply_fill, assemble_features, col, features_array, fill_means
 from gradewise.operators.profiling import column_means, label_check, null_counts, preview, profile_columns
+from gradewise.operators.twins import near_equal_pairs
 from gradewise.plans import jobs
 from gradewise.session import new_path, path_exists
 from gradewise.sources.tables import read_table
@@ -305,3 +307,23 @@ def random_sides(spark: SparkSession, folder: str) -> DataFrame:
 def first_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The first five samples by sample_id, every column as stored."""
     return preview(samples(spark, folder), 5, [KEY])
+
+
+def producer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct sample: how many graded samples of its producer were known when it was measured, and their mean grade.
+
+    A grade is known once it has reached the platform.
+    """
+    distinct = samples(spark, folder).select(KEY, "producer_id", LABEL, "received_at", "measured_at").dropDuplicates([KEY])
+    return known_before(distinct, KEY, "producer_id", LABEL, "received_at", "measured_at", "earlier_samples", "earlier_mean")
+
+
+def validation_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation samples that nearly repeat a training sample in all measurements, and which.
+
+    Density hardly varies and the values of pH and alcohol lie close together, so they don't help to find pairs.
+    """
+    tables = (read_table(spark, folder, "validation_samples"), samples(spark, folder))
+    validation, train = (df.select(KEY, *FEATURES).dropDuplicates([KEY]) for df in tables)
+    grid = [x for x in FEATURES if x not in ("density", "ph", "alcohol")]
+    return near_equal_pairs(validation, train, FEATURES, KEY, ("validation_sample_id", "train_sample_id"), grid=grid)
