@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LIMIT = float(1 << 27)
+_LIMIT = float((1 << 63) - 1024)  # the largest double that fits 64 bits
 _BATCH = 64
 
 
@@ -100,8 +100,8 @@ def exact_top_k(
 ) -> DataFrame:
     """For every row where ``is_query`` holds, the ``k`` other rows with the highest inner product.
 
-    Components become ``floor(scale * x)`` and scores are exact integers (beyond
-    +-2**27 a component is clipped, so that a score cannot overflow).  Returns
+    Components become ``floor(scale * x)`` and scores are exact integers, which
+    have to fit 64 bits (sums on the way may exceed them).  Returns
     ``(query_id, rank, <id_col>, score)`` with ranks from 1 and ties to the
     smaller id; fewer than ``k`` rows where there are fewer candidates.  Rows
     without id, and vectors that are null, empty or hold a null or non-finite

@@ -59,7 +59,7 @@ def drop_boilerplate(
     lines = (
         docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(site_col).alias("site"), F.posexplode(pieces))
         .where(F.col("col").rlike(r"[^\x20\x09-\x0D]"))
-        .select("id", "key", "site", "pos", F.xxhash64(F.trim("col")).alias("line"))
+        .select("id", "key", "site", "pos", F.xxhash64(F.btrim("col", F.lit(" \t\n\v\f\r"))).alias("line"))
         .withColumn("place", F.struct("id", "key", "pos"))
     )
     common = stored(boilerplate_lines(lines.select("line", "site", "place"), min_sites), "boilerplate")

@@ -25,6 +25,7 @@ from gradewise.llm.words import mix, text_bytes, word_hashes, word_spans
 SLOTS = 1 << 22
 _ROWS = 128
 _STEMS = (4, 5)
+_FIT_ROWS = 500
 
 
 def _shares(data: np.ndarray, offsets: np.ndarray, marked: np.ndarray) -> np.ndarray:
@@ -104,11 +105,17 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, shrink: float =
     top = int(max(grades, default=0))
     if len(set(map(int, grades))) < 2:
         return OrdinalModel(np.zeros(SLOTS, np.float32), np.full(top, -500.0))
-    lengths = np.array([len(x) for x in features])
-    slots, of_row = np.concatenate(features), np.repeat(np.arange(len(features)), lengths)
-    common = np.bincount(slots, minlength=SLOTS)[slots] >= 3
-    used, column = np.unique(slots[common], return_inverse=True)
-    of_row = of_row[common]
+    slots, ends = np.concatenate(features).astype(np.int32, copy=False), np.cumsum([len(x) for x in features])
+    used = np.flatnonzero(np.bincount(slots, minlength=SLOTS) >= 3)
+    column_of = np.full(SLOTS, -1, np.int32)
+    column_of[used] = np.arange(len(used), dtype=np.int32)
+    blocks = []  # texts in blocks, so that only the slots of one block at a time need 64 bits
+    for first in range(0, len(features), _FIT_ROWS):
+        start, stop = ends[first - 1] if first else 0, ends[min(first + _FIT_ROWS, len(features)) - 1]
+        column = column_of[slots[start:stop]]
+        of_row = np.repeat(np.arange(min(_FIT_ROWS, len(features) - first), dtype=np.int16), np.diff(ends[first : first + _FIT_ROWS], prepend=start))
+        blocks.append((slice(first, first + _FIT_ROWS), column[column >= 0], of_row[column >= 0]))
+    del slots, column_of
     shares = np.array([(grades <= j).mean() for j in range(top)]).clip(1e-3, 1 - 1e-3)
     start = np.log(shares / (1 - shares))
     gaps = np.log(np.maximum(np.diff(start), 1e-2))
@@ -118,7 +125,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, shrink: float =
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
         weights, cuts = x[top:], thresholds(x)
-        scores = np.bincount(of_row, weights[column], len(features))
+        scores = np.concatenate([np.bincount(of_row, weights[column], len(grades[rows])) for rows, column, of_row in blocks])
         sigmoid = lambda z: 1 / (1 + np.exp(np.clip(-z, -500, 500)))
         upper = np.where(grades < top, sigmoid(cuts[np.minimum(grades, top - 1)] - scores), 1.0)
         lower = np.where(grades > 0, sigmoid(cuts[np.maximum(grades - 1, 0)] - scores), 0.0)
@@ -129,7 +136,9 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, shrink: float =
         slope = np.empty_like(x)
         slope[0] = by_cut.sum()
         slope[1:top] = np.exp(np.clip(x[1:top], -20, 20)) * np.cumsum(by_cut[::-1])[::-1][1:]
-        slope[top:] = np.bincount(column, (1 - upper - lower)[of_row], len(used)) + shrink * weights
+        slope[top:], pull = shrink * weights, 1 - upper - lower
+        for rows, column, of_row in blocks:
+            slope[top:] += np.bincount(column, pull[rows][of_row], len(used))
         return -np.log(p).sum() + shrink / 2 * (weights @ weights), slope
 
     best = _minimise(loss, np.concatenate([start[:1], gaps, np.zeros(len(used))]), steps)
@@ -163,7 +172,7 @@ def train_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(picked), "id").select("grade", "text").mapInArrow(_slots_of, "grade int, slots binary")
     table = rows.toArrow()
-    features = [np.frombuffer(x.as_buffer(), np.int32).astype(np.int64) for x in table["slots"]]
+    features = [np.frombuffer(x.as_buffer(), np.int32) for x in table["slots"]]
     return fit_ordinal(features, table["grade"].to_numpy().astype(np.int64))
 
 
@@ -176,12 +185,12 @@ def grade_documents(
     text without words (empty or null) has null grade and probability and is
     not accepted.  Columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value
+        weights = shared.value
         for texts in batches:
-            scores = np.array([known.weights[x].sum(dtype=np.float64) if len(x) else np.nan for x in text_features(texts)])
+            scores = np.array([weights[x].sum(dtype=np.float64) if len(x) else np.nan for x in text_features(texts)])
             yield pa.array(scores, pa.float64(), from_pandas=True)
 
     from pyspark.sql.functions import arrow_udf

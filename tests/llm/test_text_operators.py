@@ -91,6 +91,13 @@ def poured(sizes: dict, weights: dict, total: float, epochs: float) -> dict:
     return target
 
 
+def test_carriage_returns_do_not_hide_common_lines(spark):
+    """Made-up sites, half of which end their lines in another way."""
+    rows = [(i, f"Read more{chr(13) * (i % 2)}\nown {i}", f"s{i}") for i in range(14)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum(r.n_removed for r in got) == 13
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(6)
     names = [None, "a", "b", "c", "d", "e"]

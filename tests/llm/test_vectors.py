@@ -1,3 +1,4 @@
+import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def test_repeated_ids_take_no_places_of_neighbours(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(0, 1, 4), (0, 2, 3), (0, 3, 2)]
 
 
+def test_large_components_are_exact(spark):
+    """Made-up vectors with components far beyond the usual, whose products nearly fill 64 bits."""
+    vectors = [[3e6, -2.5e6], [1e6 + 0.25, 1.0], [2e7, 2.3e7], [-1e7, 5.5], [0.0, 2.0**46]]
+    table = spark.createDataFrame([(i, x, "") for i, x in enumerate(vectors)], "vec_id long, embedding array<double>, id string")
+    got = [(r.vec_id, r.score) for r in exact_top_k(table, F.col("vec_id") == 1).orderBy("rank").collect()]
+    whole = [[math.floor(256 * x) for x in v] for v in vectors]
+    scores = [(sum(a * b for a, b in zip(whole[1], v)), i) for i, v in enumerate(whole) if i != 1]
+    assert got == [(i, score) for score, i in sorted(scores, key=lambda x: (-x[0], x[1]))]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5], 1, ""), (1, [-1.0], 1, ""), (None, [1.0], 1, "")], SCHEMA)
     assert [tuple(r) for r in exact_top_k(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, -65536)]
