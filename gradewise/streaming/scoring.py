@@ -2,10 +2,10 @@
 
 The stream reads request files from a folder in the order they arrive, grades
 every request with a saved model and appends the results to a Parquet table,
-partitioned by the day of arrival.  Each micro-batch first drops requests that
-the table already holds, so redeliveries (same key and arrival time) and batches
-that are replayed after a failure add nothing.  Only the days that occur in the
-batch are read for this.  No request is too late: there is no watermark.
+partitioned by the day of arrival.  Each micro-batch first drops requests whose
+key the table already holds, so redeliveries, whenever they arrive, and batches
+that are replayed after a failure add nothing.  Only the keys of the table are
+read for this.  No request is too late: there is no watermark.
 """
 
 from __future__ import annotations
@@ -46,13 +46,11 @@ def stream_scores(
     requests = reader.parquet(source_dir)
 
     def append(batch: DataFrame, _: int) -> None:
-        new = batch.dropDuplicates([key, arrival]).withColumn(DAY, F.to_date(arrival))
+        new = batch.dropDuplicates([key]).withColumn(DAY, F.to_date(arrival))
         if path_exists(batch.sparkSession, sink_path):
-            days = [r[0] for r in new.select(DAY).distinct().collect()]
-            held = batch.sparkSession.read.schema(new.select(key, arrival, DAY).schema).parquet(sink_path)
-            held = held.where(F.col(DAY).isin(days) | F.col(DAY).isNull()).select(F.col(key).alias("#key"), F.col(arrival).alias("#at"))
-            same = F.col(key).eqNullSafe(F.col("#key")) & F.col(arrival).eqNullSafe(F.col("#at"))
-            new = new.join(held, same, "left_anti")
+            sink = batch.sparkSession.read.schema(new.select(key, arrival, DAY).schema).parquet(sink_path)
+            held = sink.select(F.col(key).alias("#key"))
+            new = new.join(held, F.col(key).eqNullSafe(F.col("#key")), "left_anti")
         scored = predict(model, new).select(key, "prediction", "probability", arrival, DAY)
         scored.write.mode("append").partitionBy(DAY).parquet(sink_path)
 

@@ -28,9 +28,10 @@ def test_stream_scores_each_request_once_across_restarts(spark, scratch):
     # Made-up scoring requests for the test.
     t0 = dt.datetime(2025, 1, 1)
     first = [(i, t0, t0 + dt.timedelta(minutes=i), float(i % 10)) for i in range(10)]
-    # Request 3 is delivered again, unchanged, in the next file; request 99 was
-    # sent weeks before it arrives.
-    second = [first[3], (99, t0 - dt.timedelta(days=30), t0 + dt.timedelta(minutes=20), 7.0)]
+    # Request 3 is delivered again in the next file, unchanged and once more two
+    # days later; request 99 was sent weeks before it arrives.
+    again = (*first[3][:2], t0 + dt.timedelta(days=2), first[3][3])
+    second = [first[3], again, (99, t0 - dt.timedelta(days=30), t0 + dt.timedelta(minutes=20), 7.0)]
     # Request 98 arrived five days before the newest one seen so far.
     second += [(98, t0, t0 - dt.timedelta(days=5), 2.0)]
     second += [(i, t0, t0 + dt.timedelta(minutes=i), float(i % 10)) for i in range(10, 15)]
