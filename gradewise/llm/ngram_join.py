@@ -267,7 +267,9 @@ def similar_documents(
         "profiles",
     )
     classes = profiles.where("size > 0").groupBy("size", "sum", "check").agg(F.min("id").alias("first"))
-    nodes = profiles.where("size > 0").join(classes, ["size", "sum", "check"]).where("id = first")
+    # Only rows that another one represents are looked up; their table is small unless much of the corpus are copies.
+    copies = profiles.select("id", "size", "sum", "check").join(classes, ["size", "sum", "check"]).where("id != first").drop("first")
+    nodes = profiles.where("size > 0 and id is not null").join(stored(copies, "copies"), ["id", "size", "sum", "check"], "left_anti")
 
     # Similar sets differ in size by less than one band, so they share the band of the smaller one or the next.
     listed = nodes.select("id", "size", F.explode(F.arrays_zip("signs", "places")).alias("posting"))
