@@ -25,7 +25,7 @@ _CUT = "\x1f"
 _UNCUT = f"{_CUT}|[{_SPACE}][ \n](?:[{_SPACE}]|$)"
 # What most words look like: letters, perhaps after a space or line break, perhaps with a mark at the end.
 _WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
-_BLOCK = 16 << 20
+_BLOCK = 8 << 20
 
 
 class WordEncoder:
@@ -36,7 +36,7 @@ class WordEncoder:
     order.  At most ``max_words`` words are kept; then the older half goes.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, max_words: int = 700_000) -> None:
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self._whole(mark) for mark in ("", "\n", ".", ",")}
@@ -95,26 +95,30 @@ class WordEncoder:
             ids[place] = known[words[place]] = np.array(encoding.ids, "<u4").tobytes()
         return ids
 
-    def _encode_block(self, texts: pa.LargeStringArray, end: int | None) -> Iterator[np.ndarray]:
-        whole = pc.match_substring_regex(texts, _UNCUT)
-        for name in self.special:
-            whole = pc.or_(whole, pc.match_substring(texts, name))
+    def _gathered(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text begins among them."""
         cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{_CUT} "), "\n", f"{_CUT}\n")
-        pieces = pc.split_pattern(pc.if_else(whole, "", cut), _CUT)
-        words = pieces.flatten().dictionary_encode()
+        pieces = pc.split_pattern(cut, _CUT)
+        bounds, words = pieces.offsets.to_numpy() - pieces.offsets[0].as_py(), pieces.flatten().dictionary_encode()
+        del cut, pieces
         ids = self._look_up(words.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         starts, pool = np.cumsum(lengths, dtype=np.int32) - lengths, np.frombuffer(b"".join(ids), "<u4")
         places = words.indices.to_numpy()
-        length, bounds = lengths[places], pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        length = lengths[places]
         before = np.concatenate([np.zeros(1, np.int32), np.cumsum(length, dtype=np.int32)])
-        out = pool[np.repeat(starts[places] - before[:-1], length) + np.arange(before[-1], dtype=np.int32)]
+        chosen = np.repeat(starts[places] - before[:-1], length)
+        chosen += np.arange(before[-1], dtype=np.int32)
+        return pool[chosen], before[bounds]
+
+    def _encode_block(self, texts: pa.LargeStringArray, end: int | None) -> Iterator[np.ndarray]:
+        whole = pc.match_substring_regex(texts, _UNCUT)
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
+        ids, starts = self._gathered(pc.if_else(whole, "", texts) if pc.any(whole).as_py() else texts)
         last = np.array([] if end is None else [end], "<u4")
-        whole = whole.to_numpy(zero_copy_only=False)
-        for row, (first, stop) in enumerate(zip(before[bounds[:-1]], before[bounds[1:]])):
-            own = out[first:stop]
-            if whole[row]:
-                own = np.frombuffer(self._whole(texts[row].as_py()), "<u4")
+        for row, as_one in enumerate(whole.to_pylist()):
+            own = np.frombuffer(self._whole(texts[row].as_py()), "<u4") if as_one else ids[starts[row] : starts[row + 1]]
             yield np.concatenate([own, last])
 
     def encode(self, texts: pa.Array, end: int | None = None) -> Iterator[np.ndarray]:
