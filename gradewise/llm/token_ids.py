@@ -36,7 +36,7 @@ class WordEncoder:
     order.  At most ``max_words`` words are kept; then the older half goes.
     """
 
-    def __init__(self, definition: str, max_words: int = 700_000) -> None:
+    def __init__(self, definition: str, max_words: int = 500_000) -> None:
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self._whole(mark) for mark in ("", "\n", ".", ",")}
@@ -101,6 +101,7 @@ class WordEncoder:
         pieces = pc.split_pattern(cut, _CUT)
         bounds, words = pieces.offsets.to_numpy() - pieces.offsets[0].as_py(), pieces.flatten().dictionary_encode()
         del cut, pieces
+        pa.default_memory_pool().release_unused()
         ids = self._look_up(words.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         starts, pool = np.cumsum(lengths, dtype=np.int32) - lengths, np.frombuffer(b"".join(ids), "<u4")
