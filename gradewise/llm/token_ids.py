@@ -6,6 +6,7 @@ block of texts once; the ids of a text are then gathered from those of its words
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator, Sequence
 
@@ -142,5 +143,6 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def encoder_of(shared: Broadcast) -> WordEncoder:
     """The encoder of this Python worker, which keeps it between tasks, so that words stay known."""
     if "encoder" not in shared.value:
+        gc.collect()  # functions of earlier jobs refer to themselves and keep their encoder until then
         shared.value["encoder"] = WordEncoder(shared.value["definition"])
     return shared.value["encoder"]
