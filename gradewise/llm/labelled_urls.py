@@ -1,48 +1,99 @@
-"""Addresses labelled by hand for the address filter.  All of them are made up."""
+"""Addresses labelled by hand for the address filter.  All of them are made up, under a reserved ending."""
 
-#: Gambling, pills, adult pages, link farms, trackers, fake shops and the like.
+#: Gambling, medicines without prescription, adult pages, counterfeits, quick loans, pirated software, fake prizes.
 BLOCKED = """
-https://www.casino-royal.example/en/slots/12 http://best-casino.example/bonus?id=4 https://online-casino-win.example/de/3
-https://poker-cash.example/en/771.html http://m.free-poker.example/fr/5 https://bets-today.example/en/odds/9
-http://www.free-bets.example/sport/88 https://sure-bets.example/es/7/ https://jackpot-win.example/en/1 http://big-win.example/spin
-https://lucky-slots.example/en/44.html https://cheap-pills.example/en/buy/2 http://www.pills-online.example/fr/60
-https://cheap-meds.example/shop/1 http://viagra-cheap.example/en/9 https://diet-pills.example/de/31/ https://no-rx-pharmacy.example/buy
-https://adult-cams.example/en/live http://www.adult-x.example/es/21 https://xxx-videos.example/en/5 http://hot-xxx.example/de/77
-https://porn-tube.example/watch/3 https://m.sex-chat.example/en/8 http://escort-girls.example/city/4 https://nude-pics.example/en/6
-https://spam-links.example/en/12 http://link-farm.example/fr/9 https://seo-farm.example/en/87/ https://www.spam-farm.example/de/4
-http://content-farm.example/es/902 https://ads-click.example/en/3 http://track-ads.example/en/4?c=9 https://ad-track.example/pixel/7
-https://ads-server.example/de/15 http://click-tracker.example/en/66 https://popup-ads.example/fr/2 http://banner-ads.example/en/9
-https://replica-watches.example/shop/2 http://cheap-replica.example/en/14 https://fake-id.example/buy/1 http://cheap-bags.example/en/71
-https://payday-loans.example/apply/3 http://fast-loans.example/en/8 https://crypto-double.example/en/1 http://free-bitcoin.example/win/2
-https://warez-crack.example/get/9 http://free-cracks.example/en/52 https://torrent-warez.example/de/7 http://keygen-free.example/en/4
-https://free-prizes.example/win/1 http://claim-prize.example/en/22 https://win-iphone.example/fr/18 http://miracle-cure.example/en/6
-https://vegas-casino.example/en/3 http://casino-poker.example/de/12 https://live-bets.example/en/40 http://win-cash.example/es/2
-https://cheap-viagra.example/en/1 http://online-pills.example/de/8 https://meds-pharmacy.example/fr/3 http://pharmacy-pills.example/en/90
-https://xxx-cams.example/en/7 http://adult-porn.example/en/2 https://free-sex.example/es/4 http://girls-nude.example/en/19
-https://spam-ads.example/en/33 http://seo-links.example/en/5 https://link-spam.example/de/61 http://click-farm.example/fr/8
-https://ads-banner.example/en/2 http://click-ads.example/en/17 https://track-click.example/pixel/4 http://free-replica.example/en/3
-https://cheap-loans.example/en/6 http://double-bitcoin.example/en/5 https://crack-keygen.example/de/2 http://free-warez.example/en/11
+https://www.grandpalacecasino.example/welcome-bonus/free-spins https://luckyspin24.example/slots/book-of-gold?aff=8812
+http://pokerroom-bonus.example/no-deposit-code.php https://betmaster-vip.example/live-odds/football/today
+https://roulette-tricks.example/how-to-win-every-time https://megajackpot777.example/register?ref=tg01
+http://sportsbetting-tips.example/sure-win/accumulator https://blackjack-online.example/play-now.html
+https://slotmachines-free.example/casino-games/bonus https://bingo-bonuses.example/claim/50-free-spins
+https://crypto-casino.example/dice/double-your-coins http://www.bet-on-horses.example/insider-picks.asp?id=3
+https://canadian-meds-discount.example/buy-viagra-without-prescription http://rxpills-express.example/order/tramadol-overnight
+https://www.cialis-generic.example/cheap-cialis-online.html https://weightloss-miracle.example/burn-fat-fast/order.php
+https://discount-pharmacy24.example/xanax-no-rx http://steroids-shop.example/buy-anabolic/cart
+https://male-enhancement.example/bigger-in-7-days https://pillstore.example/valium-cheap-shipping
+http://onlinedrugstore.example/buy/oxycodone-without-rx https://keto-diet-pills.example/free-trial-bottle
+https://hotsinglecams.example/live-sex/rooms http://free-porn-clips.example/watch/milf/2231
+https://xxxvideohub.example/category/hardcore https://www.nudegirlsnow.example/gallery/teen-18/7
+https://adultdating-tonight.example/meet-local-sluts http://escortservice-city.example/girls/blonde
+https://sexchat-live.example/webcam/models?p=4 https://eroticpics.example/nude/amateur.html
+http://pornstar-movies.example/download-xxx-dvd https://naughty-wives.example/affair/signup
+https://replicawatches-store.example/rolex-replica-cheap http://designerbags-outlet.example/louis-vuitton-90-off
+https://www.fake-diploma.example/buy-degree-online https://cheapjerseys-wholesale.example/nike/free-shipping
+http://luxury-replicas.example/gucci-belt-sale.html https://buy-passport-online.example/real-documents/order
+https://instantpaydayloan.example/apply-now/no-credit-check http://bad-credit-cash.example/get-money-today
+https://quick-loans24.example/approved-in-5-minutes https://debt-erase.example/secret-trick/free-quote
+https://bitcoin-doubler.example/invest/guaranteed-profit http://forex-millionaire.example/signals/vip-robot
+https://earn-money-fast.example/work-from-home/5000-a-week https://crypto-giveaway.example/send-eth-get-double
+http://free-cracked-software.example/photoshop-keygen-download https://serialkeys.example/windows-activator-crack.exe
+https://torrent-movies-hd.example/free-download/dvdrip http://warezportal.example/games/full-crack-iso
+https://watch-movies-free.example/stream/putlocker-hd https://apk-mod-unlimited.example/hack/coins-generator
+http://free-robux-generator.example/verify-human https://game-cheats-hack.example/aimbot/download
+https://you-won-iphone.example/claim-prize?sid=991 http://survey-rewards.example/free-gift-card/winner
+https://account-verify-login.example/secure/update-password.php http://your-pc-infected.example/call-support-now
+https://free-vbucks.example/no-survey/generator https://congratulations-winner.example/spin-the-wheel
+http://buy-backlinks-cheap.example/seo-package/10000-links https://instagram-followers-buy.example/likes/cheap
+https://toplinkdirectory.example/submit-free-link.php?cat=seo http://article-spinner.example/auto-blog/traffic-bot
+https://buy-website-traffic.example/cheap-clicks/adsense http://best-ads-network.example/popunder/click?zone=71
+https://psychic-love-spells.example/bring-back-ex/order https://get-rich-secret.example/limited-offer/buy-now
+https://casino-galaxy.example/en/slots http://www.casinobonus.example/free-spins https://onlinecasino-nevada.example/poker/bonus
+https://pokerstars-bonus.example/free/chips http://bettingtips.example/bet/odds https://www.slots-and-poker.example/play
+https://viagra-express.example/order http://pharmacy-no-rx.example/pills/cheap https://pills4less.example/buy/viagra
+http://cheapmeds.example/order/cialis https://www.xxx-cams.example/live/girls http://porn-videos.example/xxx/free
+https://sexdating.example/adult/chat http://www.adultmovies.example/watch/porn https://teen-cams.example/nude/live
+https://replica-handbags.example/cheap/gucci http://cheap-replica-shoes.example/nike https://payday-cash.example/loan/apply
+http://no-credit-loans.example/instant/cash https://crackedgames.example/keygen/download http://free-keygen.example/crack/serial
+https://torrentcrack.example/full/download http://win-free-prizes.example/claim https://freegiftcards.example/winner/claim
+http://backlinks-seo.example/buy/links https://cheap-seo-traffic.example/backlinks http://popunder-ads.example/click/track
+https://bitcoin-profit-robot.example/invest http://free-bitcoin-giveaway.example/double https://moneyfast.example/get-rich/now
 """
 
 #: Ordinary pages of many kinds.
 WANTED = """
-https://www.library.example/en/collections/12 http://museum.example/en/visit/7 https://blog.weather.example/en/853/
-https://www.university.example/physics/en/960 http://school.example/de/474.html https://garden.example/en/roses/3 http://m.recipes.example/fr/533
-https://news.example/en/2021/728 https://www.history.example/en/148.html http://travel.example/es/978?page=2 https://health.example/en/453
-https://forum.example/en/797 http://blog.science.example/en/777?page=2 https://wiki.example/fr/414 https://www.citycouncil.example/en/471
-http://nature.example/de/612 https://music.example/en/328/ https://theatre.example/en/334/ http://blog.cooking.example/en/455
-https://rivers.example/fr/65.html https://www.mountains.example/es/874 http://translation.example/es/384 https://education.example/de/252
-https://nation.example/en/762 http://blog.letters.example/en/625.html https://stories.example/en/519 https://www.theory.example/en/618/
-https://architecture.example/en/785.html http://weaving.example/en/217 https://engineering.example/en/977 https://www.teachers.example/fr/176/
-http://birds.example/en/231 https://blog.others.example/de/925 https://www.statistics.example/en/680 http://bread.example/es/575
-https://orchestra.example/en/14 https://www.wildlife.example/en/926/ http://m.together.example/en/9 https://blog.lively.example/en/929/
-https://mathematics.example/en/323.html http://www.therapists.example/fr/144.html https://inland.example/en/584 https://blog.shells.example/fr/825
-http://www.artists.example/en/654 https://northern.example/fr/438 https://sensible.example/en/234 http://m.thinkers.example/en/27
-https://transit.example/en/847 https://father.example/en/233 http://m.athens.example/de/963 https://blog.fashion.example/es/254
-https://python.example/docs/3/tutorial https://www.baking.example/en/67 http://rowing.example/en/results/8 https://chess.example/en/openings/5
-https://gazette.example/local/91 http://harbour.example/en/tides/2 https://www.astronomy.example/en/stars/41 https://county.example/en/forms/7
-http://hospital.example/en/wards/3 https://www.railway.example/de/fahrplan/5 https://village.example/fr/mairie/1 http://biblioteca.example/es/libros/6
-https://shop.books.example/en/novels/8 https://www.bicycle.example/en/repair/4 http://cinema.example/en/films/19 https://farmers.example/en/markets/2
-https://blog.ththen.example/en/31 http://ondore.example/de/8 https://www.anerth.example/en/56 https://m.inthat.example/fr/7 http://oresting.example/en/4
-https://whether.example/en/73 http://blog.entire.example/es/45 https://www.handed.example/en/610 https://another.example/fr/99 http://lotion.example/en/5
+https://www.citylibrary.example/opening-hours https://naturalhistorymuseum.example/exhibitions/dinosaurs/
+https://en.encyclopedia.example/wiki/Photosynthesis https://de.encyclopedia.example/wiki/Dreissigjaehriger_Krieg
+https://fr.encyclopedia.example/wiki/Tour_Eiffel https://es.encyclopedia.example/wiki/Miguel_de_Cervantes
+https://www.dailyherald.example/2019/03/14/council-approves-new-bridge http://morningpost.example/politics/election-results-2020
+https://www.tagesblatt.example/kultur/theater/premiere-am-samstag.html https://lejournal.example/economie/article-88213.html
+https://elperiodico.example/deportes/futbol/cronica-del-partido https://weather.example/forecast/edinburgh?days=7
+https://physics.stateuniversity.example/courses/phys201/lecture-notes.pdf https://www.stateuniversity.example/admissions/deadlines
+https://people.techinstitute.example/~mkeller/papers/graph-colouring.html https://journalofbotany.example/articles/10/2/117
+https://grandmaskitchen.example/recipes/apple-pie https://www.breadandbutter.example/sourdough-starter-guide/
+https://cuisine-maison.example/recettes/soupe-a-l-oignon http://kochbuch.example/rezepte/kartoffelsalat
+https://mountainhikes.example/trails/ben-nevis-north-face https://slowtravel.example/portugal/ten-days-by-train
+https://www.gardeners-corner.example/how-to-prune-roses/ http://beekeeping.example/forum/viewtopic.php?t=4412
+https://woodworkers.example/projects/oak-bookshelf https://knittingcircle.example/patterns/winter-scarf
+https://docs.webframework.example/en/stable/tutorial/install.html https://developers.mapservice.example/reference/geocoding
+https://questions.programmers.example/questions/48213/how-to-sort-a-list-in-place https://git.opentools.example/parser/issues/77
+https://linuxusers.example/wiki/Network_configuration http://blog.databasefans.example/2017/11/understanding-indexes.html
+https://www.ministryofhealth.example/guidance/vaccination-schedule https://tax.government.example/forms/self-assessment
+https://www.townhall.example/services/waste-collection http://mairie-saintmartin.example/vie-locale/marche
+https://ayuntamiento.example/tramites/empadronamiento https://www.stadtwerke.example/kundenservice/zaehlerstand
+https://generalhospital.example/departments/cardiology https://www.childhealth.example/conditions/chickenpox
+https://www.symphonyorchestra.example/season/tickets https://jazzarchive.example/artists/interviews/1959
+https://filmreviews.example/reviews/the-last-lighthouse https://bookclub.example/novels/reading-group-questions
+https://poetryfoundry.example/poems/autumn-evening http://shortstories.example/authors/m/the-clockmaker
+https://chessclub.example/openings/sicilian-defence https://www.rowingclub.example/results/regatta-2018
+https://cricketscores.example/matches/day-3-report https://marathontraining.example/plans/beginner-16-weeks
+https://www.railways.example/timetable/spring https://cycling-repair.example/brakes/adjusting-cables
+https://www.furniturehouse.example/products/dining-table-oak https://bookshop.example/catalogue/history/medieval
+https://smallcoffeeroasters.example/shop/ethiopia-250g https://www.electricianstools.example/p/digital-multimeter
+https://birdwatchers.example/species/barn-owl https://oceanlife.example/articles/how-whales-sleep
+https://www.astronomysociety.example/observing/jupiter-in-march http://geology.example/rocks/metamorphic/slate.html
+https://parishchurch.example/history/bell-tower https://familytree.example/surnames/hargreaves
+https://www.legaladvice.example/tenancy/deposits-explained https://savingsbank.example/mortgages/calculator
+https://teachersroom.example/lesson-plans/fractions-year-5 https://www.primaryschool.example/term-dates
+https://languagelearners.example/german/dative-case http://dictionary.example/definition/serendipity
+https://old-cameras.example/reviews/rangefinder-1954 https://www.photographers.example/tips/long-exposure
+https://dogowners.example/training/recall-in-ten-steps https://vetclinic.example/advice/cat-dental-care
+https://www.museumofart.example/exhibitions http://library.county.example/catalogue https://history.university.example/lectures
+https://www.recipes.example/soups/tomato http://gardening.example/vegetables/when-to-plant-leeks https://news.example/world/europe
+https://blog.mathematics.example/2016/05/prime-numbers http://www.weatherstation.example/records/1987 https://travel.example/norway/fjords
+https://science.example/articles/the-origin-of-tides http://www.orchestra.example/concerts https://forum.woodwork.example/threads/2210
+https://wiki.astronomy.example/wiki/Neutron_star http://school.example/parents/newsletter https://www.health.example/conditions/asthma
+https://theatre.example/en/productions/the-tempest http://www.architects.example/projects/station https://nature.example/fr/oiseaux
+https://www.essays.example/on-walking http://railmaps.example/scotland/1950 https://m.newspaper.example/local/story/7715
+https://blog.phrasebook.example/de/2015/redewendungen http://cooking.example/es/recetas/tortilla https://www.steamengines.example/models
+https://philosophy.example/readings/3 http://www.villagefair.example/programme https://manuals.example/dishwasher/page/14
+https://babysleep.example/first-weeks http://www.swimming.example/results https://m.radioplays.example/archive
 """

@@ -46,15 +46,24 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "url string, label double")
 
 
-def train_url_model(labelled: DataFrame, slots: int = 1 << 16) -> PipelineModel:
-    """Fit the regression on rows ``(url, label)``, label 1 for addresses to block."""
+def train_url_model(labelled: DataFrame, slots: int = 1 << 16, blocked_weight: float = 0.4) -> PipelineModel:
+    """Fit the regression on rows ``(url, label)``, label 1 for addresses to block.
+
+    Addresses to block weigh ``blocked_weight`` and the others the rest of one, as
+    most pages of the web are wanted: an address unlike all labelled ones stays.
+    """
     rows = labelled.where("url is not null and label is not null")
-    rows = rows.select("label", _grams(url_host("url"), url_path("url")).alias("grams")).coalesce(1)
+    weight = F.when(F.col("label") == 1, blocked_weight).otherwise(1 - blocked_weight)
+    grams = _grams(url_host("url"), url_path("url"))
+    rows = rows.select("label", grams.alias("grams"), weight.alias("weight")).coalesce(1).cache()
     steps = [
         HashingTF(inputCol="grams", outputCol="features", numFeatures=slots, binary=True),
-        LogisticRegression(regParam=0.01, standardization=False, maxIter=50),
+        LogisticRegression(regParam=0.01, standardization=False, maxIter=50, weightCol="weight"),
     ]
-    return Pipeline(stages=steps).fit(rows.cache())
+    try:
+        return Pipeline(stages=steps).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: PipelineModel, url_col: str = "url") -> DataFrame:
