@@ -2,15 +2,16 @@
 
 For every block element the density is its characters outside links per block
 tag.  An element's score is the sum of its children's densities, so the element
-that directly holds many dense blocks (the article body) scores highest; an
-``article`` element around it is taken whole.  The lowest density on the way up
-to the page's body is the threshold that other parts must reach to count too.
-
-Parts that are never article text (scripts, menus, forms, page headers and
-footers, sidebars, adverts, notices, reader comments) are left out by their tag,
-role, class or id before densities are computed.  A form, or an element with such
-a class, id or role, stays when it encloses the article or most of the page's text
-outside links.
+that directly holds many dense blocks (the article body) scores highest; the
+headings before it belong to it.  The lowest density on the way up to the page's
+body is the threshold that other parts must reach to count too.
+
+Tags, roles, classes and ids that speak for or against a part (an ``article``, a
+menu, a sidebar, an advert, reader comments) are evidence only: they multiply the
+characters below them by a fixed factor.  A part is left out when its weighted
+density is too low, never for its name alone, so a page whose whole text lies in a
+``widget`` or a form keeps it.  Only what a browser doesn't show as text (scripts,
+styles, form controls, hidden elements) is skipped beforehand.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = set(
-    "head script style noscript template iframe object svg math canvas audio video map nav aside footer button "
-    "select textarea input dialog menu".split()
+    "head script style noscript template iframe object svg math canvas audio video map button select textarea input".split()
 )
+_BESIDE = set("nav aside footer form dialog menu".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -57,7 +58,8 @@ _NOISE = re.compile(
 )
 # Classes that tell how a page is laid out, such as has-sidebar or page-with-ads.
 _LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|not|with|without)[_-]\S*", re.IGNORECASE)
-_ARTICLE = {"article", "main", "body", "html"}
+#: How many times more, or fewer, characters a part counts for by its tag or names.
+EVIDENCE = 16.0
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -66,16 +68,18 @@ def _is_noise(names: str) -> bool:
 
 
 class _Page(HTMLParser):
-    """Elements of a page in document order, with their sizes, and the text runs between block boundaries."""
+    """Elements of a page in document order, with their characters outside links, and the text runs between blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
-        self.chars, self.linked, self.count = [0], [0], [1]
-        # "noise" by its names, "id" for a section that only its id marks so, else empty.
-        self.marks = [""]
+        self.chars, self.skipped = [0], [False]
+        # How many signs (its tag, its names) speak against an element being article text.
+        self.doubts = [0]
         self.open = [0]
-        self.skipping = self.links = self.block = 0
+        self.skipping = self.links = self.articles = self.block = 0
+        # Whether an article or main element holds text.
+        self.filled = False
         self.runs: list[tuple[int, int, str]] = []
 
     def _close(self, depth: int) -> None:
@@ -83,8 +87,9 @@ class _Page(HTMLParser):
             node = self.open.pop()
             tag = self.tags[node]
             self.ends[node] = len(self.tags)
-            self.skipping -= self.count[node] < 0
+            self.skipping -= self.skipped[node]
             self.links -= tag == "a"
+            self.articles -= tag in ("article", "main")
             self.block += tag not in _INLINE
 
     def _close_implied(self, ended: set[str], bounds: set[str]) -> None:
@@ -111,24 +116,20 @@ class _Page(HTMLParser):
             self._close_implied({"a"}, _IN_PARAGRAPH[1] | {"p"})
         names = " ".join(v for k, v in attrs if k in ("class", "role") and v)
         own_id = " ".join(v for k, v in attrs if k == "id" and v and tag not in _HEADINGS)
-        if tag == "form" or _is_noise(names):
-            self.marks.append("noise")
-        else:
-            self.marks.append(("id" if tag == "section" else "noise") if _is_noise(own_id) else "")
-        skipped = (
-            tag in _SKIPPED
-            or (tag == "header" and not any(self.tags[x] in ("article", "main") for x in self.open))
-            or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        )
+        within = self.articles > 0
+        beside = tag in _BESIDE or (tag == "header" and not within)
+        named = _is_noise(names) or (_is_noise(own_id) and not (tag == "section" and within))
+        self.doubts.append(0 if tag in ("article", "main", "body", "html") else beside + named)
+        skipped = tag in _SKIPPED or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.ends.append(0)
         self.chars.append(0)
-        self.linked.append(0)
-        self.count.append(-1 if skipped else 1)
+        self.skipped.append(skipped)
         self.open.append(len(self.tags) - 1)
         self.skipping += skipped
         self.links += tag == "a"
+        self.articles += tag in ("article", "main")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -145,83 +146,80 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipping or not data:
             return
-        node, size = self.open[-1], len(data.strip())
-        self.runs.append((node, self.block, data))
-        self.chars[node] += size
-        self.linked[node] += size if self.links else 0
-
-
-    def settle(self) -> None:
-        """Leave out the elements marked as noise, and add up the sizes of the others."""
-        n, tags, parents = len(self.tags), self.tags, self.parents
-        kind = "article" if "article" in tags else "main"
-        within, noise, hidden = [False] * n, [False] * n, [False] * n
-        for i in range(1, n):
-            within[i] = within[parents[i]] or tags[parents[i]] == kind
-            noise[i] = tags[i] not in _ARTICLE and (self.marks[i] == "noise" or (self.marks[i] == "id" and not within[i]))
-            hidden[i] = hidden[parents[i]] or noise[i]
-        own = [a - b for a, b in zip(self.chars, self.linked)]
-        plain, whole = sum(x for x, y in zip(own, hidden) if not y), list(own)
-        for i in range(n - 1, 0, -1):
-            whole[parents[i]] += whole[i]
-        # The longest article, unless it is a mere teaser beside the text.
-        article = max((i for i in range(n) if tags[i] == kind and not self.marks[i]), key=whole.__getitem__, default=0)
-        article = article if 2 * whole[article] >= max(plain, 1) else 0
-        for i in range(n - 1, 0, -1):
-            if noise[i]:
-                noise[i] = not (i < article < self.ends[i] if article else own[i] > whole[0] - whole[i])
-            own[parents[i]] += 0 if noise[i] else own[i]
-        for i in range(1, n):
-            if noise[i] or self.count[parents[i]] < 0:
-                self.count[i] = -1
-        for i in range(n - 1, 0, -1):
-            if self.count[i] > 0:
-                self.chars[parents[i]] += self.chars[i]
-                self.linked[parents[i]] += self.linked[i]
-                self.count[parents[i]] += self.count[i] if tags[i] not in _INLINE else 0
-        self.runs = [run for run in self.runs if self.count[run[0]] > 0]
-
-
-def _chosen(page: _Page) -> list[tuple[int, int]]:
-    """The element ranges to keep: the best-scored one, and others outside it that reach its threshold."""
-    n = len(page.tags)
-    density = [(page.chars[i] - page.linked[i]) / page.count[i] if page.count[i] > 0 else 0.0 for i in range(n)]
-    score = [0.0] * n
+        self.runs.append((self.open[-1], self.block, data))
+        self.filled = self.filled or (self.articles > 0 and not data.isspace())
+        # Linked text hardly counts in an article, and not at all elsewhere.
+        share = 1.0 if not self.links else 1 / EVIDENCE if self.articles else 0.0
+        self.chars[self.open[-1]] += share * len(data.strip())
+
+
+def _densities(page: _Page) -> tuple[list[float], list[float]]:
+    """Weighted characters outside links per block, and the sum of the children's, for every element."""
+    n, tags, parents = len(page.tags), page.tags, page.parents
+    weight, within = [1.0] * n, [False] * n
     for i in range(1, n):
-        score[page.parents[i]] += density[i] if page.tags[i] not in _INLINE else 0
+        article = tags[i] in ("article", "main")
+        weight[i] = weight[parents[i]] * EVIDENCE ** ((article and not within[parents[i]]) - page.doubts[i])
+        within[i] = within[parents[i]] or article
+    text = [size * w for size, w in zip(page.chars, weight)]
+    blocks = [int(not skipped and tag not in _INLINE) for skipped, tag in zip(page.skipped, tags)]
+    density, score = [0.0] * n, [0.0] * n
+    for i in range(n - 1, -1, -1):
+        density[i] = text[i] / max(blocks[i], 1)
+        if i:
+            text[parents[i]] += text[i]
+            blocks[parents[i]] += blocks[i]
+            score[parents[i]] += density[i] if tags[i] not in _INLINE else 0
+    return density, score
+
+
+def _chosen(page: _Page) -> bytearray:
+    """Which elements to keep: the best-scored subtree, its headings, and other parts as dense as its threshold.
+
+    A single block beside the subtree, such as a notice or an imprint, has no
+    blocks of its own to tell it from an article by, so it needs the usual density
+    of the subtree's blocks.
+    """
+    n, tags, parents, ends = len(page.tags), page.tags, page.parents, page.ends
+    density, score = _densities(page)
     best = max(range(n), key=lambda i: (score[i], -i))
-    if score[best] <= 0:
-        return [(0, n)]
-    threshold, up = density[best], best
-    while up > 0 and page.tags[up] != "html":
-        threshold, up = min(threshold, density[up]), page.parents[up]
-        best = up if page.tags[up] == "article" else best
-    keep, i = [], 0
+    path, up = {best}, best
+    while up > 0 and tags[up] != "body":
+        up = parents[up]
+        path.add(up)
+    threshold = min(density[i] for i in path if density[i] > 0) if score[best] > 0 else 0.0
+    parts = sum(parents[i] == best and density[i] > 0 and tags[i] not in _INLINE for i in range(best + 1, ends[best]))
+    usual = score[best] / max(parts, 1)
+    kept, i, taken = bytearray(b"\x01" * n), 0, 0
     while i < n:
-        inside = i <= best < page.ends[i]
-        dense = density[i] > 0 and density[i] >= threshold and page.tags[i] not in _INLINE
-        if i == best or (i > 0 and not inside and dense):
-            keep.append((i, page.ends[i]))
-            i = page.ends[i]
+        inside = i < taken
+        heads = tags[i] in _HEADINGS and parents[i] in path and i < best
+        needed = threshold if inside or score[i] > 0 else max(threshold, usual)
+        sparse = density[i] < needed or (density[i] == 0 and page.doubts[i] > 0)
+        if i < best < ends[i] or tags[i] in _INLINE:
+            i += 1
+        elif sparse and (page.doubts[i] > 0 if inside else not heads) and (i != best or density[i] == 0):
+            kept[i : ends[i]] = bytes(ends[i] - i)
+            i = ends[i]
         else:
+            taken = max(taken, ends[i])
             i += 1
-    return keep
+    return kept
 
 
 def main_text(html: str | None) -> str:
-    """The article text of a page: one line per block, white space inside a block reduced to single spaces."""
+    """The article text of a page: one line per block, white space inside a block reduced to single spaces.
+
+    A page whose ``article`` elements are all empty has no article text.
+    """
     page = _Page()
     page.feed(html or "")
     page.close()
     page._close(1)
     page.ends[0] = len(page.tags)
-    page.settle()
-    if not page.runs:
+    if "article" in page.tags and not page.filled:
         return ""
-    keep, blocks, at = _chosen(page), [], None
-    kept = bytearray(len(page.tags))
-    for first, end in keep:
-        kept[first:end] = b"\x01" * (end - first)
+    kept, blocks, at = _chosen(page), [], None
     for node, block, data in page.runs:
         if kept[node]:
             if block != at:

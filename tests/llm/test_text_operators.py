@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradewise.llm import html_text
 from gradewise.llm.html_text import extract_text, main_text
 from gradewise.llm.line_dedup import drop_boilerplate
 from gradewise.llm.mixing import mix_sources
 from gradewise.llm.quality import fit_ordinal, grade_documents, train_quality_model
-from gradewise.llm.url_filter import judge_urls, labelled_urls, train_url_model
+from gradewise.llm.url_filter import judge_urls, labelled_urls, train_url_model, url_host
+from gradewise.sources import read_table
 from tests.llm.brute import words
 
 DOCS = "doc_id long, text string, source string, n_lines string, part string"
@@ -50,6 +52,35 @@ def test_main_text_keeps_an_article_inside_noisy_names():
     assert main_text(f"<body><div>{body}</div>{readers}</body>") == main_text(f"<article>{body}</article>{readers}") == text
 
 
+def plain_page(draw: random.Random, sections: int) -> tuple[str, str]:
+    """A made-up page without telling tags or names: only the density of its text shows the article."""
+    sentence = lambda low, high: " ".join(draw.choices(["stone", "river", "a", "mountain", "of", "light"], k=draw.randint(low, high)))
+    body, lines = "", []
+    for _ in range(sections):
+        blocks = [sentence(2, 5)] + [sentence(40, 70) for _ in range(draw.randint(3, 6))]
+        body += "<div>" + f"<h2>{blocks[0]}</h2>" + "".join(f"<p>{x}</p>" for x in blocks[1:]) + "</div>"
+        lines += blocks
+    menu = "".join(f"<li><a href='/{i}'>{sentence(1, 3)}</a></li>" for i in range(draw.randint(4, 12)))
+    before = f"<div><ul>{menu}</ul></div><div>{sentence(4, 9)}</div>"
+    after = f"<div><div>{sentence(3, 8)}</div><div><a href='/x'>{sentence(5, 9)}</a></div></div><div>{sentence(5, 12)}</div>"
+    return f"<body>{before}<div>{body}</div>{after}</body>", "\n".join(lines)
+
+
+def test_density_alone_finds_the_article(monkeypatch):
+    draw = random.Random(4)
+    pages = [plain_page(draw, 1 + i % 3) for i in range(60)]
+    assert [main_text(html) for html, _ in pages] == [text for _, text in pages]
+    monkeypatch.setattr(html_text, "_chosen", lambda page: bytearray(b"\x01" * len(page.tags)))
+    assert not any(main_text(html) == text for html, text in pages)
+
+
+def test_pages_without_article_text():
+    menu = "<nav><a href='/'>Home</a><a href='/b'>More</a></nav>"
+    assert main_text(f"<body>{menu}</body>") == ""
+    assert main_text(f"<body>{menu}<article> </article><footer>An imprint with some words</footer></body>") == ""
+    assert main_text("<article><p><a href='/x'>All of it is a link</a></p></article><footer>Imprint</footer>") == "All of it is a link"
+
+
 def test_line_dedup_equals_brute_force(spark):
     draw = random.Random(8)
     common = [f"common line number {i}" for i in range(12)]
@@ -152,6 +183,15 @@ def test_url_model_on_held_out_addresses(spark):
     assert right / total >= 0.8
 
 
+def test_url_model_has_not_seen_the_pages(spark, tables_small, tables_medium):
+    """No name in a labelled host, such as that of a site or its topic, occurs in the hosts that are judged."""
+    common = ["", "www", "m", "blog", "forum", "example", "com", "org", "net"]
+    names = lambda table: table.select(F.explode(F.split(url_host("url"), r"\.")).alias("name")).where(~F.col("name").isin(common))
+    for folder in (tables_small, tables_medium):
+        pages = read_table(spark, folder, "pages")
+        assert names(labelled_urls(spark)).join(names(pages), "name").isEmpty()
+
+
 def test_quality_model_on_held_out_texts(spark):
     """Made-up texts: shouting is poor, and insults are worse than that."""
     draw = random.Random(9)
