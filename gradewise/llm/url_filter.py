@@ -46,7 +46,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "url string, label double")
 
 
-def train_url_model(labelled: DataFrame, slots: int = 1 << 16, blocked_weight: float = 0.4) -> PipelineModel:
+def train_url_model(labelled: DataFrame, slots: int = 1 << 16, blocked_weight: float = 0.3) -> PipelineModel:
     """Fit the regression on rows ``(url, label)``, label 1 for addresses to block.
 
     Addresses to block weigh ``blocked_weight`` and the others the rest of one, as
