@@ -52,7 +52,8 @@ def stream_scores(
             held = sink.select(F.col(key).alias("#key"))
             new = new.join(held, F.col(key).eqNullSafe(F.col("#key")), "left_anti")
         scored = predict(model, new).select(key, "prediction", "probability", arrival, DAY)
-        scored.write.mode("append").partitionBy(DAY).parquet(sink_path)
+        # A day's requests go to one file, unless they are many: the next batches read the keys of every file.
+        scored.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(sink_path)
 
     writer = requests.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

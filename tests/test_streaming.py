@@ -64,3 +64,17 @@ def test_stream_scores_each_request_once_across_restarts(spark, scratch):
     for r in out.collect():
         assert (r.prediction, r.probability) == expected[r.request_id]
         assert abs(sum(r.probability) - 1.0) < 1e-9
+
+
+def test_batch_adds_one_file_per_day(spark, scratch):
+    """Every batch reads the keys of all files, so their number must follow the days and not the tasks."""
+    train = spark.createDataFrame([(float(i % 10), 5 + (i % 10 >= 5)) for i in range(200)], "x double, quality int")
+    model_path, source, sink = (os.path.join(scratch, x) for x in ("model", "source", "sink"))
+    M.save_model(M.fit_classifier(train, "quality", ["x"]), model_path)
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up scoring requests for the test: 400 on five days.
+    rows = [(i, t0, t0 + dt.timedelta(days=i % 5), float(i % 10)) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(source)
+    run_to_end(stream_scores(spark, source, SCHEMA, model_path, sink, os.path.join(scratch, "checkpoint")))
+    assert spark.read.parquet(sink).count() == 400
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(sink) for f in files) == 5
