@@ -64,6 +64,14 @@ def test_twins_equal_brute_force(spark):
     assert sorted(map(tuple, back)) == expected
 
 
+def test_only_the_first_table_is_multiplied(spark, capsys):
+    """Rows are repeated for the cells they touch; the second table, the larger one, must not be."""
+    left, right = (spark.range(9).selectExpr("id", f"id + {x} as a") for x in (1.0, 2.0))
+    near_equal_pairs(left, right, ["a"], "id", ("x", "y")).explain("extended")
+    generated = [line for line in capsys.readouterr().out.splitlines() if "Generate explode" in line]
+    assert generated and all("l0#" in line and "r0#" not in line for line in generated)
+
+
 def test_validation_twins(spark, tables_small):
     got = {(r.validation_sample_id, r.train_sample_id) for r in wine.validation_twins(spark, tables_small).collect()}
     train = {r[0]: r[1:] for r in wine.samples(spark, tables_small).select("sample_id", *wine.FEATURES).collect()}
