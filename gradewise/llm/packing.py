@@ -11,7 +11,8 @@ Where no subset fills the sequence, one more piece is cut to fit.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -133,6 +134,21 @@ class Packer:
                         pieces = []
 
 
+def piece_table(sequences: Iterable[list[Piece]], numbers: Iterator[int]) -> pa.RecordBatch:
+    """One row for each piece of the sequences, which take the next ``numbers``."""
+    rows = []
+    for pieces, number in zip(sequences, numbers):
+        offset = 0
+        for piece in pieces:
+            ids = piece.ids.tobytes()  # Arrow never lets go of a memoryview
+            rows.append((piece.doc, piece.start, piece.length, ids, piece.doc_tokens, number, offset))
+            offset += piece.length
+    names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    columns = list(zip(*rows)) or [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -153,33 +169,19 @@ def pack_documents(
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, number = Packer(capacity, pool), TaskContext.get().partitionId() << 33
-
-        def table(sequences: Iterator[list[Piece]]) -> pa.RecordBatch:
-            nonlocal number
-            rows = []
-            for pieces in sequences:
-                offset = 0
-                for piece in pieces:
-                    rows.append((piece.doc, piece.start, piece.length, piece.ids, piece.doc_tokens, number, offset))
-                    offset += piece.length
-                number += 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)], names=names
-            )
-
-        names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        packer, numbers = Packer(capacity, pool), count(TaskContext.get().partitionId() << 33)
+
         for batch in batches:
             encoded = encoder_of(shared).encode(batch["text"], end)
             for first in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(first, _ROWS)
-                yield table(
+                full = (
                     sequence
                     for doc, ids in zip(rows["id"].to_pylist(), encoded)
                     for sequence in packer.add(Piece(doc, 0, memoryview(ids.tobytes()), len(ids)))
                 )
-        yield table(packer.finish())
+                yield piece_table(full, numbers)
+        yield piece_table(packer.finish(), numbers)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import gc
 import re
+import string
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # stands for the cuts must not occur.
 _CUT = "\x1f"
 _UNCUT = f"{_CUT}|[{_SPACE}][ \n](?:[{_SPACE}]|$)"
-# What most words look like: letters, perhaps after a space or line break, perhaps with a mark at the end.
-_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+# Marks that may follow the letters of a word and get tokens of their own.  An apostrophe may join the letters behind it.
+_MARKS = string.punctuation.replace("'", "")
+_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
 _BLOCK = 8 << 20
 
 
@@ -34,13 +37,14 @@ class WordEncoder:
 
     For byte-pair tokenizers that split a text at white space (a word may keep
     the one space before it): there, ids of a text are the ids of its words in
-    order.  At most ``max_words`` words are kept; then the older half goes.
+    order.  Words are kept without the marks behind them.  At most ``max_words``
+    are kept; then the older half goes.
     """
 
-    def __init__(self, definition: str, max_words: int = 500_000) -> None:
+    def __init__(self, definition: str, max_words: int = 1_000_000) -> None:
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {mark: self._whole(mark) for mark in ("", "\n", ".", ",")}
+        self.line_break = self._whole("\n")
         self.known: dict[str, bytes] = {}
         self._learn_letters()
 
@@ -63,7 +67,7 @@ class WordEncoder:
             text = normalizer.normalize_str(text) if normalizer else text
             return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
-        letters = [chr(x) for x in range(0x250) if _WORD.fullmatch(chr(x))]
+        letters = [chr(x) for x in range(0x250) if _LETTER.match(chr(x))]
         self.letters = {ord(x): spelled(x) for x in letters}
         self.space = spelled(" a").removesuffix(spelled("a"))
         for x in letters:
@@ -76,22 +80,27 @@ class WordEncoder:
 
     def _look_up(self, words: Sequence[str]) -> list[bytes]:
         """The ids of each word; those of new words are learnt."""
-        if len(self.known) + len(words) > self.max_words:
-            self.known = dict(list(self.known.items())[len(self.known) // 2 :])
-        known, letters, marks = self.known, set(map(chr, self.letters)), self.marks
+        if len(self.known) > self.max_words:
+            self.known = dict(islice(self.known.items(), len(self.known) - self.max_words // 2, None))
+        known, letters, marks = self.known, frozenset(map(chr, self.letters)), {"": b""}
         ids, others = list(map(known.get, words)), []
-        for place, (word, own) in enumerate(zip(words, ids)):
+        for place, own in enumerate(ids):
             if own is None:
-                found = _WORD.fullmatch(word)
-                if found and letters.issuperset(found[2]):
-                    lead, stem, mark = found.groups()
-                    if lead == "\n":
-                        own = marks[lead] + (known.get(stem) or self._plain("", stem)) + marks[mark]
-                    else:
-                        own = (known.get(lead + stem) or self._plain(lead, stem)) + marks[mark]
-                    ids[place] = known[word] = own
-                else:
+                word = words[place]
+                stem = word.rstrip(_MARKS)
+                mark, after_break = word[len(stem) :], stem[:1] == "\n"
+                if after_break:
+                    stem = stem[1:]
+                own = known.get(stem) if mark or after_break else None
+                plain = stem[1:] if stem[:1] == " " else stem
+                if not plain or not letters.issuperset(plain):
                     others.append(place)
+                    continue
+                if own is None:
+                    own = known[stem] = self._plain(stem[: len(stem) - len(plain)], plain)
+                if mark not in marks:
+                    marks[mark] = self._whole(mark)
+                ids[place] = (self.line_break if after_break else b"") + own + marks[mark]
         for place, encoding in zip(others, self.tokenizer.encode_batch_fast([words[x] for x in others], add_special_tokens=False)):
             ids[place] = known[words[place]] = np.array(encoding.ids, "<u4").tobytes()
         return ids
@@ -103,7 +112,7 @@ class WordEncoder:
         bounds, words = pieces.offsets.to_numpy() - pieces.offsets[0].as_py(), pieces.flatten().dictionary_encode()
         del cut, pieces
         pa.default_memory_pool().release_unused()
-        ids = self._look_up(words.dictionary.to_pylist())
+        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         starts, pool = np.cumsum(lengths, dtype=np.int32) - lengths, np.frombuffer(b"".join(ids), "<u4")
         places = words.indices.to_numpy()

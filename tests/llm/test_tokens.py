@@ -2,6 +2,7 @@ import os
 import random
 import time
 import zlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gradewise.llm.packing import Packer, Piece, fullest, pack_documents
+from gradewise.llm.packing import Packer, Piece, fullest, pack_documents, piece_table
 from gradewise.llm.token_files import read_token_files, write_token_files
 from gradewise.llm.token_ids import WordEncoder
 
@@ -59,6 +60,24 @@ def test_forgotten_words_are_learnt_again(tokenizers, name):
     assert got == [tokenizers[name][1].encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_word_is_learnt_once_whatever_marks_follow(tokenizers, name):
+    encoder = WordEncoder(open(file(name), encoding="utf-8").read())
+    text = "Zürich Zürich, Zürich. Zürich?! Zürich### Zürich;\nZürich: Zürich"
+    assert encode(encoder, text) == tokenizers[name][1].encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"Zürich", " Zürich"}
+
+
+def test_written_pieces_release_their_ids():
+    ids = bytearray(np.arange(3, dtype="<u4").tobytes())
+    sequences = [[Piece(1, 0, memoryview(ids), 3)]]
+    assert piece_table(sequences, count(7)).to_pylist() == [
+        {"id": 1, "start": 0, "length": 3, "ids": bytes(ids), "doc_tokens": 3, "sequence_id": 7, "offset": 0}
+    ]
+    sequences.clear()
+    ids.clear()  # raises while anything still looks at them
+
+
 def test_a_very_long_text_is_packed_in_proportion(tokenizers):
     """Twenty million ids in one text: every cut must leave the rest where it is."""
     packer, ids = Packer(4096), memoryview(bytes(80_000_000))
