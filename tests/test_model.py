@@ -7,10 +7,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gradewise.operators import model as M
+from gradewise.operators import newton
 from gradewise.operators.metrics import evaluate
+from gradewise.plans import wine
 
 
 def _table(spark, n=600, labels=(4, 5, 6, 7), seed=3):
@@ -145,3 +148,34 @@ def test_predict_does_not_need_the_label(spark):
     without = [r.prediction for r in M.predict(model, df.drop("quality")).orderBy("id").collect()]
     assert with_label == without
     assert M.predict(model, df.drop("quality")).filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_fit_meets_its_tolerance_in_few_passes(spark, tables_small, monkeypatch):
+    passes, one_pass = [], newton._sum
+    monkeypatch.setattr(newton, "_sum", lambda *args: passes.append(1) or one_pass(*args))
+    rows = wine.samples(spark, tables_small).where("quality is not null")
+    model = M.fit_classifier(rows, "quality", wine.FEATURES)
+    scored = M.predict(model, rows).select("quality", "probability").toPandas()
+    shares = [(scored.quality == k).mean() for k in range(len(scored.probability[0]))]
+    assert np.allclose(np.stack(scored.probability).mean(0), shares, atol=1e-4)
+    assert len(passes) <= 25
+
+
+def test_settings_fitted_together_match_the_estimator(spark):
+    df = _table(spark, 400, (1, 2, 4)).withColumn("x2", F.col("x2") * 3 + 10)
+    grid = [
+        {"candidate_id": 1, "reg_param": 0.0},
+        {"candidate_id": 2, "reg_param": 0.01},
+        {"candidate_id": 3, "reg_param": 0.05, "elastic_net_param": 0.5},
+        {"candidate_id": 4, "reg_param": 0.05, "elastic_net_param": 1.0, "standardization": False},
+        {"candidate_id": 5, "reg_param": 0.01, "fit_intercept": False},
+    ]
+    settings = [{k: v for k, v in x.items() if k != "candidate_id"} for x in grid]
+    for setting, model in zip(settings, M._fit_settings(df, "quality", ["x1", "x2"], 10, settings)):
+        prepared = PipelineModel(stages=model.stages[:-1]).transform(df)
+        other = M.classifier("quality", **{**setting, "max_iter": 200, "tol": 1e-8}).fit(prepared)
+        ours, theirs = (
+            np.stack([r[0].toArray() for r in x.transform(prepared).orderBy("id").select(M.PROB_OUT).collect()])
+            for x in (M.classifier_of(model), other)
+        )
+        assert np.allclose(ours, theirs, atol=5e-3), (setting, np.abs(ours - theirs).max())
