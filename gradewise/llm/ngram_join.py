@@ -69,10 +69,13 @@ def shingle_order(texts: DataFrame, width: int, frequent_docs: int) -> np.ndarra
     total = np.zeros(_SLOTS, np.float64)
     for row in rows:
         total += np.frombuffer(row.counts, np.uint32)
-    noise = 6 * np.sqrt(total.mean()) + 8
-    excess = total - total.mean()
-    level = np.clip(np.ceil(np.log2(np.maximum(excess, 1) / noise)), 0, _FREQUENT - 1)
-    return (level + _FREQUENT * ((excess > frequent_docs) & (level > 0))).astype(np.uint8)
+    mean, levels = total.mean(), np.empty(_SLOTS, np.uint8)
+    noise = 6 * np.sqrt(mean) + 8
+    for first in range(0, _SLOTS, 1 << 16):  # in parts, so that the driver needs little memory beside the counts
+        excess = total[first : first + (1 << 16)] - mean
+        level = np.clip(np.ceil(np.log2(np.maximum(excess, 1) / noise)), 0, _FREQUENT - 1)
+        levels[first : first + (1 << 16)] = level + _FREQUENT * ((excess > frequent_docs) & (level > 0))
+    return levels
 
 
 def combinations(tokens: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,15 +188,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """Signatures that more than one document has, each with its centre, the smallest id that has it early.
+    """Postings of signatures that more than one document has, with the centre, the smallest id that has it early.
 
     A set shares more with a similar one that is no smaller, so of every two similar
     sets the smaller one has a common signature within a shorter prefix.
     """
-    ends = postings.groupBy("sign").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min(F.when(F.col("early"), F.col("id"))).alias("centre")
-    )
-    return ends.where("first != last and centre is not null").select("sign", "centre")
+    same = Window.partitionBy("sign")
+    ends = {"first": F.min("id"), "last": F.max("id"), "centre": F.min(F.when(F.col("early"), F.col("id")))}
+    placed = postings.withColumns({name: value.over(same) for name, value in ends.items()})
+    return placed.where("first != last and centre is not null").drop("first", "last")
 
 
 def _across(index: DataFrame, labels: DataFrame, percent: int, combine: int) -> DataFrame:
@@ -274,10 +277,10 @@ def similar_documents(
     postings = listed.select("id", "size", F.col("posting.signs").alias("sign"), F.col("posting.places").alias("place"))
     postings = postings.withColumn("early", F.expr(_in_prefix("place", "size", "size", percent, combine)))
     band = F.floor(F.log("size") / math.log(100 / min(percent, 99)))
-    banded = postings.join(_shared(postings).select("sign"), "sign").select(
+    banded = _shared(postings).select(
         "id", "size", "place", "early", F.explode(F.array(band, band + 1)).alias("band"), "sign"
     ).select("id", "size", "place", "early", "band", F.xxhash64("sign", "band").alias("sign"))
-    index = stored(banded.join(_shared(banded), "sign"), "index")
+    index = stored(_shared(banded), "index")
     nodes = nodes.select("id", "size", "shape")
 
     stars = (

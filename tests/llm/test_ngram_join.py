@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
-from gradewise.llm.ngram_join import combinations, similar_documents
+from gradewise.llm.ngram_join import _shared, combinations, similar_documents
 from gradewise.llm.words import shingle_sets
 from tests.llm.brute import components, shingles
 
@@ -78,3 +78,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     want = components({x for y in links for x in y}, links)
     assert {r.node: r.component for r in got.collect()} == want
     assert got.groupBy("node").count().where(F.col("count") > 1).count() == 0
+
+
+def test_postings_are_shuffled_once(spark):
+    rows = [(1, 10, True), (1, 11, True), (2, 12, True), (3, 13, False), (3, 14, False), (4, 15, False), (4, 16, True)]
+    shared = _shared(spark.createDataFrame(rows, "sign long, id long, early boolean"))
+    assert sorted(map(tuple, shared.select("sign", "id", "centre").collect())) == [(1, 10, 10), (1, 11, 10), (4, 15, 16), (4, 16, 16)]
+    plan = shared._jdf.queryExecution().sparkPlan().toString() + shared._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
