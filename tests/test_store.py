@@ -83,3 +83,19 @@ def test_names_that_look_like_patterns_read_their_own_file(spark, scratch):
     lost = spark.createDataFrame([(1, f"file://{scratch}/a1.csv"), (2, f"file://{scratch}/gone[1].csv")], "file_id bigint, uri string")
     with pytest.raises(Exception, match="gone"):
         read_line_table(spark, lost)
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"{i}.csv").write_text(f"line of {i}\n")
+    catalogue = spark.createDataFrame([(i, f"file://{tmp_path}/{i}.csv") for i in range(150)], "file_id bigint, uri string")
+    spark.sparkContext.setJobGroup("many files", "")
+    try:
+        got = {r.file_id: r.line for r in read_line_table(spark, catalogue).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {i: f"line of {i}" for i in range(150)}
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("many files") for s in status.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := status.getStageInfo(s))]
+    assert tasks and max(tasks) < 150
