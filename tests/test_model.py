@@ -161,6 +161,30 @@ def test_fit_meets_its_tolerance_in_few_passes(spark, tables_small, monkeypatch)
     assert len(passes) <= 25
 
 
+def test_large_fits_begin_near_their_end(spark, monkeypatch):
+    passes, one_pass = [], newton._sum
+    monkeypatch.setattr(newton, "_sum", lambda rows, sums: passes.append(id(rows)) or one_pass(rows, sums))
+    x, noise = F.randn(3), F.rand(5)
+    rows = spark.range(0, 200_000, 1, 1).select(x.alias("x"), (F.randn(4) * 5 + 2).alias("y"), noise.alias("noise"))
+    grade = F.expr("case when noise < 0.001 then 0 when x + 4 * noise < 1 then 1 when y * noise > 3 then 3 else 4 end")
+    rows = rows.select("x", "y", grade.cast("double").alias("grade")).localCheckpoint()
+    means = rows.agg(F.avg("x"), F.avg("y")).first()
+    settings = [{**M.DEFAULT_PARAMS, **own} for own in ({}, {"regParam": 0.01}, {"fitIntercept": False})]
+    for setting in settings:
+        passes.clear()
+        near = newton.fit_multinomial(rows, means, 5, [setting])[0]
+        over_all_rows = passes.count(passes[-1])
+        with monkeypatch.context() as patch:
+            patch.setattr(newton, "_STRIDE", 1 << 20)
+            passes.clear()
+            far = newton.fit_multinomial(rows, means, 5, [setting])[0]
+        assert over_all_rows < len(passes), (setting, over_all_rows, len(passes))
+        # Grade 2 has no rows, so only how it compares with the others matters.
+        used = [0, 1, 3, 4] if setting["fitIntercept"] else [1, 3, 4]
+        for a, b in zip(near, far):
+            assert np.allclose(a[used] - a[used[0]], b[used] - b[used[0]], atol=2e-3), (setting, a, b)
+
+
 def test_settings_fitted_together_match_the_estimator(spark):
     df = _table(spark, 400, (1, 2, 4)).withColumn("x2", F.col("x2") * 3 + 10)
     grid = [
