@@ -31,6 +31,7 @@ from gradewise.llm.stored import stored
 from gradewise.llm.words import mix, shingle_sets
 
 _SLOTS = 1 << 21
+_PARTS = 64  # in which the slots are counted
 _FREQUENT = 64  # order levels from here on belong to frequent shingles
 _CLASSES = 64
 
@@ -45,17 +46,31 @@ def _count_documents(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), width):
                 counts[_slot(shingles)] += 1
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
+        for part in np.flatnonzero(counts.reshape(_PARTS, -1).any(1)).tolist():
+            own = counts.reshape(_PARTS, -1)[part]
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([own.tobytes()], pa.binary())})
 
     return run
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_SLOTS, np.uint32)
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for counts in batch.column(0):
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total = totals.setdefault(part, np.zeros(_SLOTS // _PARTS, np.uint32))
             total += np.frombuffer(counts.as_buffer(), np.uint32)
-    yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
+    for part, total in totals.items():
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def slot_counts(texts: DataFrame, width: int) -> DataFrame:
+    """Documents per slot of the shingle hash: one row (part, counts) for each part of the slots that is in use.
+
+    Each part is added up in one place, so that who collects them receives every slot once,
+    however many partitions ``texts`` has.
+    """
+    schema = "part int, counts binary"
+    return texts.mapInArrow(_count_documents(width), schema).repartition(16, "part").mapInArrow(_add_counts, schema)
 
 
 def shingle_order(texts: DataFrame, width: int, frequent_docs: int) -> np.ndarray:
@@ -64,17 +79,15 @@ def shingle_order(texts: DataFrame, width: int, frequent_docs: int) -> np.ndarra
     Slots are shared by unrelated shingles, so only a count well above the
     average says that one of them is frequent.
     """
-    parts = texts.mapInArrow(_count_documents(width), "counts binary").repartition(16)
-    rows = parts.mapInArrow(_add_counts, "counts binary").toLocalIterator()
-    total = np.zeros(_SLOTS, np.float64)
-    for row in rows:
-        total += np.frombuffer(row.counts, np.uint32)
-    mean, levels = total.mean(), np.empty(_SLOTS, np.uint8)
+    total, levels = np.zeros((_PARTS, _SLOTS // _PARTS), np.uint32), np.empty(_SLOTS, np.uint8)
+    for row in slot_counts(texts, width).collect():
+        total[row.part] = np.frombuffer(row.counts, np.uint32)
+    mean = total.mean()
     noise = 6 * np.sqrt(mean) + 8
-    for first in range(0, _SLOTS, 1 << 16):  # in parts, so that the driver needs little memory beside the counts
-        excess = total[first : first + (1 << 16)] - mean
+    for own, counts in zip(levels.reshape(_PARTS, -1), total):
+        excess = counts - mean
         level = np.clip(np.ceil(np.log2(np.maximum(excess, 1) / noise)), 0, _FREQUENT - 1)
-        levels[first : first + (1 << 16)] = level + _FREQUENT * ((excess > frequent_docs) & (level > 0))
+        own[:] = level + _FREQUENT * ((excess > frequent_docs) & (level > 0))
     return levels
 
 

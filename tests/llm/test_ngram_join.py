@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
-from gradewise.llm.ngram_join import _shared, combinations, similar_documents
+from gradewise.llm.ngram_join import _SLOTS, _shared, combinations, similar_documents, slot_counts
 from gradewise.llm.words import shingle_sets
 from tests.llm.brute import components, shingles
 
@@ -86,3 +86,12 @@ def test_postings_are_shuffled_once(spark):
     assert sorted(map(tuple, shared.select("sign", "id", "centre").collect())) == [(1, 10, 10), (1, 11, 10), (4, 15, 16), (4, 16, 16)]
     plan = shared._jdf.queryExecution().sparkPlan().toString() + shared._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Join" not in plan
+
+
+def test_slots_are_collected_once_however_many_partitions_count_them(spark):
+    rows = made_up_documents()
+    texts = spark.createDataFrame(rows, SCHEMA).select("text").repartition(40)
+    got = slot_counts(texts, 3).collect()
+    assert len({row.part for row in got}) == len(got)
+    assert sum(len(row.counts) for row in got) <= 4 * _SLOTS
+    assert sum(np.frombuffer(row.counts, np.uint32).sum() for row in got) == sum(len(shingles(row[1], 3)) for row in rows)
